@@ -16,7 +16,8 @@ would run the whole table in one task.
    a key runs on that much smaller table, and the carry-in is joined back on
    ``(key, bucket)``, the partitioning step 1 already produced.
 
-Only associative aggregates qualify: ``sum``, ``count``, ``max`` and ``min``.
+Only associative aggregates qualify: ``sum``, ``count``, ``max``, ``min`` and
+``concat`` (ordered text concatenation with a separator).
 ``max``/``min`` over a struct whose first field is the order column give the
 previous (or next) row's values, i.e. a skew-safe ``lag``/``lead``.
 """
@@ -37,26 +38,49 @@ _KEY = "__scan_key"
 
 @dataclass(frozen=True)
 class Agg:
-    """One scan output: ``kind`` in sum/count/max/min applied to ``expr``."""
+    """One scan output: ``kind`` in sum/count/max/min/concat applied to ``expr``.
+
+    ``concat`` joins the non-null text values in order with ``sep``."""
 
     kind: str
     expr: Column
+    sep: str = ""
+
 
+def _plain_agg(agg: Agg) -> Column:
+    return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[agg.kind](agg.expr)
 
-def _window_agg(kind: str, expr: Column) -> Column:
-    return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](expr)
 
+def _window_agg(agg: Agg, window) -> Column:
+    if agg.kind == "concat":
+        return F.array_join(F.collect_list(agg.expr).over(window), agg.sep)
+    return _plain_agg(agg).over(window)
 
-def _total_agg(kind: str, expr: Column) -> Column:
-    return _window_agg(kind, expr)
 
+def _total_agg(agg: Agg, order: Sequence[str], reverse: bool) -> Column:
+    if agg.kind == "concat":
+        # collect_list has no order in a grouped aggregate: sort by the order columns first.
+        items = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], agg.expr.alias("__item"))))
+        if reverse:
+            items = F.reverse(items)
+        return F.array_join(F.transform(items, lambda s: s["__item"]), agg.sep)
+    return _plain_agg(agg)
 
-def _carry_agg(kind: str, col: Column) -> Column:
-    # Bucket totals combine with: sum of sums, sum of counts, max of max, min of min.
-    return {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[kind](col)
 
+def _carry_agg(agg: Agg, col: Column, window) -> Column:
+    # Bucket totals combine with: sum of sums, sum of counts, max of max, min of min,
+    # ordered concatenation of texts.
+    if agg.kind == "concat":
+        return F.array_join(F.filter(F.collect_list(col).over(window), lambda t: t != ""), agg.sep)
+    return {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[agg.kind](col).over(window)
 
-def _combine(kind: str, carry: Column, local: Column) -> Column:
+
+def _combine(agg: Agg, carry: Column, local: Column) -> Column:
+    kind = agg.kind
+    if kind == "concat":
+        return F.when(carry.isNull() | (carry == ""), local).when(local.isNull() | (local == ""), carry).otherwise(
+            F.concat(carry, F.lit(agg.sep), local)
+        )
     if kind == "count":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     if kind == "sum":
@@ -103,12 +127,12 @@ def ordered_scan(
     )
     local_names = {name: f"__local_{name}" for name in aggs}
     staged = staged.select(
-        "*", *[_window_agg(a.kind, a.expr).over(w_local).alias(local_names[n]) for n, a in aggs.items()]
+        "*", *[_window_agg(a, w_local).alias(local_names[n]) for n, a in aggs.items()]
     )
 
     total_names = {name: f"__total_{name}" for name in aggs}
     totals = staged.groupBy(*part).agg(
-        *[_total_agg(a.kind, a.expr).alias(total_names[n]) for n, a in aggs.items()]
+        *[_total_agg(a, order, reverse).alias(total_names[n]) for n, a in aggs.items()]
     )
     bucket_order = F.col(_BKT).desc() if reverse else F.col(_BKT).asc()
     w_carry = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
@@ -117,12 +141,12 @@ def ordered_scan(
     carry_names = {name: f"__carry_{name}" for name in aggs}
     carry = totals.select(
         *part,
-        *[_carry_agg(a.kind, F.col(total_names[n])).over(w_carry).alias(carry_names[n]) for n, a in aggs.items()],
+        *[_carry_agg(a, F.col(total_names[n]), w_carry).alias(carry_names[n]) for n, a in aggs.items()],
     )
     joined = staged.join(carry, on=part, how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
-        *[_combine(a.kind, F.col(carry_names[n]), F.col(local_names[n])).alias(n) for n, a in aggs.items()],
+        *[_combine(a, F.col(carry_names[n]), F.col(local_names[n])).alias(n) for n, a in aggs.items()],
     )
     return out
 
