@@ -74,8 +74,9 @@ def bloom_geometry(capacity: int, fpp: float = 0.03) -> tuple[int, int]:
 
 def bloom_positions(value: Column, bits: int, hashes: int) -> Column:
     """The filter's bit positions for ``value`` by double hashing of two 64-bit hashes."""
-    h1 = F.xxhash64(value)
-    h2 = F.xxhash64(value, F.lit("bloom-second-hash"))
+    # Each hash is reduced modulo the bit count first, so the sums never overflow 64 bits.
+    h1 = F.pmod(F.xxhash64(value), F.lit(bits))
+    h2 = F.pmod(F.xxhash64(value, F.lit("bloom-second-hash")), F.lit(bits))
     return F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
                        lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(bits)))
 
