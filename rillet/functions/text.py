@@ -27,8 +27,10 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_trailing(line: Column | str, sep: str = ",") -> Column:
-    """Remove every trailing separator (``a,b,,`` -> ``a,b``).  Uses ``\\z`` so a
-    trailing carriage return is not mistaken for the end of the text."""
+    """Remove every trailing separator (``a,b,,`` -> ``a,b``); a trailing
+    carriage return is text, so ``a,\\r`` keeps its comma."""
+    if len(sep) == 1:
+        return F.rtrim(_col(line), F.lit(sep))
     return F.regexp_replace(_col(line), f"(?:{re.escape(sep)})+\\z", "")
 
 
