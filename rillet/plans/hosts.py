@@ -41,6 +41,11 @@ def host_failure_alerts(spark: SparkSession, root: str, delay_seconds: int = ALE
     return failure_alerts(host_lines(spark, root), delay_seconds)
 
 
+def host_alert_payloads(spark: SparkSession, root: str, delay_seconds: int = ALERT_DELAY_SECONDS) -> DataFrame:
+    """The chat messages the alert job posts: JSON body and idempotency key per alert."""
+    return alert_payloads(host_failure_alerts(spark, root, delay_seconds), "message", ["host", "armed_at"])
+
+
 def post_host_alerts(alerts: DataFrame, transport_factory: Callable[[], AlertTransport], endpoint: str) -> None:
     """Post each alert as a chat message; the idempotency key is (host, armed_at)."""
     deliver_alerts(alert_payloads(alerts, "message", ["host", "armed_at"]), transport_factory, endpoint)

@@ -65,6 +65,23 @@ def product_view_window_report(spark: SparkSession, root: str, size_ms: int = 30
     return sliding_view_report(view_line_records(spark, root), size_ms=size_ms, slide_ms=slide_ms)
 
 
+def late_view_windows(parsed: DataFrame, *, size_ms: int = 3000, slide_ms: int = 2000,
+                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Side output of the report: each (view, window) the watermark had
+    already closed when the view arrived, with the watermark's maximum then."""
+    accepted = parsed.where(F.col("reason").isNull()).select("line_no", "product_id", "event_type", "event_time")
+    scanned = prior_maximum(accepted, "line_no", "event_time", "prior_max", bucket_width=bucket_width)
+    views = explode_sliding_ms(scanned.where(F.col("event_type") == VIEW), "event_time", size_ms, slide_ms)
+    return views.where(F.col("prior_max") >= F.col("window_start") + F.lit(size_ms)).select(
+        "line_no", "product_id", "event_time", "window_start", "prior_max"
+    )
+
+
+def view_report_late_views(spark: SparkSession, root: str, size_ms: int = 3000, slide_ms: int = 2000) -> DataFrame:
+    """Views the report could not count in a window because it had already fired."""
+    return late_view_windows(view_line_records(spark, root), size_ms=size_ms, slide_ms=slide_ms)
+
+
 def view_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """View lines the report cannot parse, with the first failing check."""
     return view_line_records(spark, root).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
@@ -103,6 +120,19 @@ WHERE event_time < window_start + 3000 AND (prior_max IS NULL OR prior_max < win
 GROUP BY product_id, window_start
 """
 
+VIEW_REPORT_LATE_VIEWS_SQL = "WITH " + _VIEW_LINE_FIELDS_SQL + """,
+acc AS (
+  SELECT *, max(event_time) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM typed WHERE n >= 4 AND event_type IS NOT NULL AND event_time IS NOT NULL
+), win AS (
+  SELECT line_no, product_id, event_time, prior_max,
+         unnest([(event_time // 2000) * 2000, (event_time // 2000) * 2000 - 2000]) AS window_start
+  FROM acc WHERE event_type = 1
+)
+SELECT line_no, product_id, event_time, window_start, prior_max FROM win
+WHERE event_time < window_start + 3000 AND prior_max >= window_start + 3000
+"""
+
 VIEW_LINE_REJECTS_SQL = "WITH " + _VIEW_LINE_FIELDS_SQL + """
 SELECT line_no, line,
        CASE WHEN n < 4 THEN 'arity' WHEN event_type IS NULL THEN 'type' ELSE 'time' END AS reason

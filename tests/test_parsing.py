@@ -98,3 +98,12 @@ def test_rejects_plus_accepted_equal_input(spark, small_root):
                     hosts.host_lines(spark, small_root)):
         total = records.count()
         assert records.where(F.col("reason").isNull()).count() + records.where(F.col("reason").isNotNull()).count() == total
+
+
+def test_json_quarantine_complements_accepted(spark, odd_root):
+    from rillet.plans import students
+
+    ingested = students.student_json_ingest(spark, odd_root)
+    rejects = students.student_json_rejects(spark, odd_root)
+    assert rejects.count() == ingested.where(~F.col("ok")).count()
+    assert rejects.where(F.col("reason").isNull()).count() == 0

@@ -154,3 +154,9 @@ def test_latest_records_merge_is_idempotent(spark, small_root):
 def test_named_sink_table_insert(spark, small_root):
     got = accounts.account_id_insert(spark, small_root, account_id="2001")
     assert all(r.id == "2001" for r in got.collect())
+
+
+def test_alert_payloads_one_per_alert(spark, small_root):
+    payloads = hosts.host_alert_payloads(spark, small_root).collect()
+    assert len(payloads) == hosts.host_failure_alerts(spark, small_root).count()
+    assert all(json.loads(p.body)["msgtype"] == "text" for p in payloads)
