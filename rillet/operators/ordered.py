@@ -9,12 +9,20 @@ would run the whole table in one task.
 
 ``ordered_scan`` computes the same results in two levels:
 
-1. rows are cut into ``bucket`` ranges of the order column, and the window runs
-   per ``(key, bucket)``, so no task holds more than ``bucket_width`` order
-   values of one key;
-2. each ``(key, bucket)`` is aggregated to one row, a prefix over the buckets of
-   a key runs on that much smaller table, and the carry-in is joined back on
-   ``(key, bucket)``, the partitioning step 1 already produced.
+1. keys with more than ``bucket_width`` rows are *hot*: their rows are cut into
+   ``bucket`` ranges of the order column (``floor(order / bucket_width)``);
+   every other key stays in one bucket.  The window runs per ``(key, bucket)``,
+   so no task holds more than ``bucket_width`` rows of a cold key or
+   ``bucket_width`` order values of a hot one;
+2. each hot ``(key, bucket)`` is aggregated to one row, a prefix over the
+   buckets of the key runs on that small table, and the carry-in is joined
+   back.  Only hot keys' later buckets carry anything, so the carry table has
+   at most ``rows / bucket_width`` entries per hot key and AQE broadcasts it
+   when it is small; the rows themselves are shuffled once, by the window.
+
+Hot keys are found with one narrow aggregate (key counts, partially aggregated
+on the map side).  Without keys (a global watermark) every bucket is a range
+of the order column and the carry table has one row per bucket.
 
 Only associative aggregates qualify: ``sum``, ``count``, ``max``, ``min`` and
 ``concat`` (ordered text concatenation with a separator).
@@ -34,6 +42,7 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 
 _BKT = "__scan_bucket"
 _KEY = "__scan_key"
+_HOT = "__scan_hot"
 
 
 @dataclass(frozen=True)
@@ -111,11 +120,23 @@ def ordered_scan(
     """
     order = list(order)
     keys = list(keys)
-    key_cols = [F.struct(*[F.col(k) for k in keys]).alias(_KEY)] if keys else []
-    part = ([_KEY] if keys else []) + [_BKT]
-    staged = df.select(
-        "*", *key_cols, F.floor(F.col(order[0]) / F.lit(bucket_width)).alias(_BKT)
-    )
+    range_bucket = F.floor(F.col(order[0]) / F.lit(bucket_width))
+    if keys:
+        keyed = df.select("*", F.struct(*[F.col(k) for k in keys]).alias(_KEY))
+        hot = (
+            keyed.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__rows"))
+            .where(F.col("__rows") > bucket_width)
+            .select(_KEY, F.lit(True).alias(_HOT))
+        )
+        # At most rows / bucket_width keys can exceed bucket_width rows, so the
+        # hot-key table is bounded by the data size over the bucket width.
+        staged = keyed.join(F.broadcast(hot), _KEY, "left").select(
+            "*", F.when(F.col(_HOT), range_bucket).otherwise(F.lit(-1).cast("long")).alias(_BKT)
+        ).drop(_HOT)
+        part = [_KEY, _BKT]
+    else:
+        staged = df.select("*", range_bucket.alias(_BKT))
+        part = [_BKT]
 
     if reverse:
         order_cols = [F.col(c).desc() for c in order]
@@ -126,24 +147,26 @@ def ordered_scan(
         Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
     )
     local_names = {name: f"__local_{name}" for name in aggs}
-    staged = staged.select(
+    windowed = staged.select(
         "*", *[_window_agg(a, w_local).alias(local_names[n]) for n, a in aggs.items()]
     )
 
     total_names = {name: f"__total_{name}" for name in aggs}
-    totals = staged.groupBy(*part).agg(
+    # Cold keys sit in bucket -1 and never need a carry.
+    totals = staged.where(F.col(_BKT) >= 0).groupBy(*part).agg(
         *[_total_agg(a, order, reverse).alias(total_names[n]) for n, a in aggs.items()]
     )
     bucket_order = F.col(_BKT).desc() if reverse else F.col(_BKT).asc()
-    w_carry = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    if keys:
-        w_carry = Window.partitionBy(_KEY).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    w_buckets = (Window.partitionBy(_KEY) if keys else Window).orderBy(bucket_order)
+    w_carry = w_buckets.rowsBetween(Window.unboundedPreceding, -1)
     carry_names = {name: f"__carry_{name}" for name in aggs}
+    # A key's first bucket carries nothing, so it is left out of the join.
     carry = totals.select(
         *part,
         *[_carry_agg(a, F.col(total_names[n]), w_carry).alias(carry_names[n]) for n, a in aggs.items()],
-    )
-    joined = staged.join(carry, on=part, how="left")
+        F.row_number().over(w_buckets).alias("__pos"),
+    ).where(F.col("__pos") > 1).drop("__pos")
+    joined = windowed.join(carry, on=part, how="left")
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(a, F.col(carry_names[n]), F.col(local_names[n])).alias(n) for n, a in aggs.items()],
