@@ -103,11 +103,20 @@ def running_bloom_distinct(df: DataFrame, keys: Sequence[str], value: str, seq:
         firsts.select("__k", "__first", F.explode(bloom_positions(F.col("__v"), bits, hashes)).alias("__bit"))
         .groupBy("__k", "__bit")
         .agg(F.min("__first").alias("__first"))
-        .select(F.col("__first").alias("__new_seq"))
+        .select("__k", "__first")
         .distinct()
     )
-    marked = df.join(setters, df[seq] == setters["__new_seq"], "left").select(
-        *[df[c] for c in df.columns], F.col("__new_seq").isNotNull().cast("long").alias("__is_new")
+    # Each new verdict becomes a marker row at its arrival number; it sorts
+    # before the data row of the same number, so the running sum over data and
+    # markers counts it from that row on, with no join back to the data.
+    data = df.select("*", F.lit(0).cast("long").alias("__is_new"), F.lit(1).alias("__kind"))
+    markers = setters.select(
+        *[F.col(f"__k.{k}").alias(k) for k in keys],
+        F.col("__first").alias(seq),
+        F.lit(1).cast("long").alias("__is_new"),
+        F.lit(0).alias("__kind"),
     )
-    return ordered_scan(marked, keys, [seq], {out: Agg("sum", F.col("__is_new"))},
-                        bucket_width=bucket_width).drop("__is_new")
+    both = data.unionByName(markers, allowMissingColumns=True)
+    scanned = ordered_scan(both, keys, [seq, "__kind"], {out: Agg("sum", F.col("__is_new"))},
+                           bucket_width=bucket_width)
+    return scanned.where(F.col("__kind") == 1).drop("__is_new", "__kind")

@@ -60,9 +60,13 @@ def kafka_resume_from_offsets(spark: SparkSession, root: str, topic: str = KEYED
 
 def last_writes(records: DataFrame, topic: str = KEYED_JSON_TOPIC) -> DataFrame:
     """Final content of a key-value store fed the topic's records in
-    (timestamp, partition, offset) order: each key's last value."""
-    rows = distinct_records(
-        records.where((F.col("topic") == topic) & F.col("key").isNotNull() & F.col("value").isNotNull())
+    (timestamp, partition, offset) order: each key's last value.
+
+    A record read twice is an identical row, so it cannot change the winner;
+    no separate de-duplication shuffle is needed.
+    """
+    rows = records.where(
+        (F.col("topic") == topic) & F.col("key").isNotNull() & F.col("value").isNotNull()
     ).select(utf8_text("key").alias("key"), utf8_text("value").alias("value"), "partition", "offset", "timestamp")
     last = rows.groupBy("key").agg(
         F.max_by(F.struct("value", "partition", "offset"), F.struct("timestamp", "partition", "offset")).alias("w")
