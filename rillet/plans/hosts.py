@@ -20,6 +20,7 @@ from rillet.sources.tables import read_table
 
 HOST_FIELDS = ("host", "msg_time", "status")
 ALERT_DELAY_SECONDS = 20
+ALERT_TEXT = "host %s reported DEAD twice and did not recover within %d s"
 
 
 def host_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -30,9 +31,7 @@ def failure_alerts(lines: DataFrame, delay_seconds: int = ALERT_DELAY_SECONDS) -
     accepted = lines.where(F.col("reason").isNull()).select("line_no", "received_at", "host", "status")
     alerts = consecutive_failure_alerts(accepted, "host", "status", "received_at", "line_no",
                                         delay_seconds=delay_seconds)
-    message = F.format_string(
-        "host %s reported DEAD twice and did not recover within %d s", F.col("host"), F.lit(delay_seconds)
-    )
+    message = F.format_string(ALERT_TEXT, F.col("host"), F.lit(delay_seconds))
     return alerts.select("host", "armed_at", "alert_at", message.alias("message"))
 
 
