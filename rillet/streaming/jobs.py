@@ -85,7 +85,9 @@ def view_report_stream(lines: DataFrame, *, size: str = "3 seconds", slide: str
     Rows failing the parse are dropped here; route them to a quarantine with
     ``parse_view_lines`` on the same stream.  The watermark trails the greatest
     event time of earlier micro-batches by ``delay``; windows are emitted in
-    append mode once it passes their end.
+    append mode once it passes their end.  Spark does not flush open windows
+    when a bounded input ends: a replay should end with a line whose time lies
+    beyond the last window (and whose type counts nowhere).
     """
     parsed = parse_view_lines(lines.select(F.col("value").alias("line")) if "value" in lines.columns else lines)
     views = parsed.where(F.col("reason").isNull()).select(

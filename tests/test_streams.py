@@ -45,3 +45,39 @@ def test_stream_stream_parity_join(spark, data_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(d + "/joined").collect())
     want = sorted(tuple(r) for r in items.item_parity_self_join(spark, root).collect())
     assert got == want
+
+
+def test_consumer_stream_dedupes_and_decodes(spark, root):
+    from rillet.plans import messages
+    from rillet.streaming.jobs import KAFKA_RECORD_SCHEMA, decoded_stream
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = parquet_stream(spark, f"{root}/kafka_messages.parquet", KAFKA_RECORD_SCHEMA)
+    run_to_end(append_files(decoded_stream(records), d + "/out", d + "/ck", available_now=True), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/out").collect())
+    want = sorted(tuple(r) for r in messages.kafka_consume_decode(spark, root).collect())
+    assert got == want
+
+
+def test_view_report_stream_counts_windows(spark, data_dir):
+    from rillet.plans import views
+    from rillet.streaming.jobs import view_report_stream
+
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up line far in the future (type 0 counts nowhere) moves the watermark past every window.
+    spark.createDataFrame([(10**12, "end,end,0,4102444800000")], "line_no long, line string").write.parquet(d + "/end")
+    schema = "line_no BIGINT, line STRING"
+    lines = parquet_stream(spark, f"{root}/view_lines.parquet", schema).unionByName(parquet_stream(spark, d + "/end", schema))
+    run_to_end(append_files(view_report_stream(lines.select("line")), d + "/out", d + "/ck", available_now=True), 300)
+    got = {(r.product_id, r.window_start): r.views for r in spark.read.parquet(d + "/out").collect()}
+    # One micro-batch holds every line, so no row is behind the batch's watermark:
+    # the stream counts every accepted view, and the exact report never counts more.
+    parsed = views.view_line_records(spark, root).where(F.col("reason").isNull() & (F.col("event_type") == 1))
+    from rillet.operators.windows import explode_sliding_ms
+
+    full = explode_sliding_ms(parsed, "event_time", 3000, 2000).groupBy("product_id", "window_start").count()
+    want = {(r.product_id, r.window_start): r["count"] for r in full.collect()}
+    assert got == want
+    exact = {(r.product_id, r.window_start): r.views for r in views.product_view_window_report(spark, root).collect()}
+    assert all(got[k] >= v for k, v in exact.items())
