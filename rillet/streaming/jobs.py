@@ -93,11 +93,14 @@ def view_report_stream(lines: DataFrame, *, size: str = "3 seconds", slide: str
     views = parsed.where(F.col("reason").isNull()).select(
         "product_id", "event_type", F.timestamp_millis("event_time").alias("event_ts")
     )
+    # Views are counted with count_if and empty windows dropped afterwards: a
+    # filter on the type would be pushed below the watermark, and lines of
+    # other types (such as an end-of-input line) would no longer advance it.
     counted = (
         views.withWatermark("event_ts", delay)
-        .where(F.col("event_type") == VIEW)
         .groupBy("product_id", F.window("event_ts", size, slide).alias("w"))
-        .agg(F.count(F.lit(1)).alias("views"))
+        .agg(F.count_if(F.col("event_type") == VIEW).alias("views"))
+        .where(F.col("views") > 0)
     )
     return counted.select(
         "product_id",
