@@ -1,5 +1,6 @@
-"""Small fixtures with the outputs the original demo jobs document, plus
-worked examples from the job descriptions."""
+"""Small hand-made fixtures with known outputs: click changelogs, running
+scores, student reductions and folds, alert timers, periodic totals and
+daily snapshots."""
 
 from __future__ import annotations
 
