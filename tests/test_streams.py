@@ -81,3 +81,43 @@ def test_view_report_stream_counts_windows(spark, data_dir):
     assert got == want
     exact = {(r.product_id, r.window_start): r.views for r in views.product_view_window_report(spark, root).collect()}
     assert all(got[k] >= v for k, v in exact.items())
+
+
+def test_inactivity_stream_reports_each_key_once_per_quiet_period(spark, data_dir):
+    from rillet.plans import keyed
+    from rillet.streaming.inactivity import inactivity_stream
+
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "seq BIGINT, key STRING, value BIGINT, ts_ms BIGINT, arrived_at TIMESTAMP"
+    # A made-up row for a made-up key, far in the future: it moves the watermark past every deadline.
+    spark.createDataFrame([(10**12, "~end", None, 4102444800000, None)], schema).write.parquet(d + "/end")
+    rows = parquet_stream(spark, f"{root}/keyed_values.parquet", schema).unionByName(parquet_stream(spark, d + "/end", schema))
+    run_to_end(append_files(inactivity_stream(rows), d + "/out", d + "/ck", available_now=True), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/out").where(F.col("key") != "~end").collect())
+    # With every row in one micro-batch the watermark only moves at the end, so
+    # each key reports once: its lifetime count at its last row.
+    kv = keyed.keyed_values(spark, root)
+    last = kv.groupBy("key").agg(F.max_by(F.struct("seq", "ts_ms"), "seq").alias("l"), F.count(F.lit(1)).alias("n"))
+    want = sorted((r.key, r.l.seq, r.n, r.l.ts_ms) for r in last.collect())
+    assert got == want
+
+
+def test_inactivity_stream_per_record_equals_batch(spark):
+    from rillet.operators.timers import inactivity_reports
+    from rillet.streaming.inactivity import inactivity_stream
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up keyed rows (seq, key, ts_ms) with quiet gaps of varying length.  Event times
+    # ascend: the stream form drops rows already behind its watermark, the batch job does not.
+    rows = [(1, "a", 1000), (2, "b", 2000), (3, "a", 4000), (4, "c", 15000), (5, "a", 16000), (6, "b", 17000),
+            (7, "c", 30000), (8, "b", 31000), (9, "a", 32000), (10, "c", 45000), (11, "d", 100000)]
+    schema = "seq BIGINT, key STRING, ts_ms BIGINT"
+    for r in rows:  # one file per row, read one file per micro-batch
+        spark.createDataFrame([r], schema).write.parquet(f"{d}/in/part-{r[0]:03d}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(d + "/in")
+    run_to_end(append_files(inactivity_stream(stream), d + "/out", d + "/ck", available_now=True), 600)
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/out").collect())
+    want = sorted(tuple(r) for r in inactivity_reports(spark.createDataFrame(rows, schema), "key", "ts_ms", "seq").collect())
+    # The last row's key ends the input; its own report needs a later watermark, so compare the rest.
+    assert [w for w in want if w[0] != "d"] == [g for g in got if g[0] != "d"]
