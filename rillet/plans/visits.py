@@ -17,6 +17,7 @@ from rillet.operators.changelog import (
     upsert_changes,
 )
 from rillet.operators.ordered import Agg, ordered_scan, previous_value
+from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
 LOWEST_LIMIT = 22
@@ -183,10 +184,15 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def lowest_visit_counts_changelog(spark: SparkSession, root: str, n: int = LOWEST_LIMIT) -> DataFrame:
-    """Day-by-day upsert-and-delete changes of the 22 lowest-count users."""
-    df = visits(spark, root)
-    snapshots = daily_lowest_snapshots(df, n)
-    last_day = df.agg(F.max(F.to_date("visit_time"))).first()[0]
+    """Day-by-day upsert-and-delete changes of the 22 lowest-count users.
+
+    The snapshots (at most ``n`` rows per day) are checkpointed to the shared
+    checkpoint folder before the day-to-day diff reads them twice, so the
+    per-user expansion behind them runs once.
+    """
+    checkpoint_root(spark)
+    snapshots = daily_lowest_snapshots(visits(spark, root), n).checkpoint()
+    last_day = snapshots.agg(F.max("day")).first()[0]
     return snapshot_changes(snapshots).where(F.col("day") <= F.lit(last_day))
 
 
