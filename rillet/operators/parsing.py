@@ -91,7 +91,9 @@ def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
     reason and null values.
     """
     v = F.try_parse_json(F.col(body))
-    top = F.schema_of_variant(v)
+    # Valid JSON whose text starts with "{" and ends with "}" is one object;
+    # checking the text avoids building a type description of every body.
+    is_object = F.regexp_like(F.col(body), F.lit(r"\A\s*\{[\s\S]*\}\s*\z"))
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
@@ -100,8 +102,7 @@ def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
     age_value = F.try_variant_get(v, "$.age", "int")
     reason = (
         F.when(v.isNull(), F.lit("malformed"))
-        .when(~top.startswith("OBJECT"), F.lit("not_object"))
-        .when(~F.regexp_like(F.col(body), F.lit(r"\}\s*\z")), F.lit("trailing_text"))
+        .when(~is_object, F.lit("not_object"))
         .when(~(_absent(name_k) | (name_k == "STRING")), F.lit("name_type"))
         .when(~(_absent(pid_k) | (pid_k == "BIGINT")), F.lit("personal_id_type"))
         .when(~(_absent(age_k) | ((age_k == "BIGINT") & age_value.isNotNull())), F.lit("age_type"))
