@@ -1,7 +1,9 @@
 """Record ingestion: delimited lines and JSON bodies into typed rows plus rejects.
 
-Every parser returns the input's identifying columns, the typed fields and a
-``reason`` column that is null for accepted rows.  Callers split accepted rows
+Every parser returns the input's columns, the typed fields and a ``reason``
+column that is null for accepted rows.  Split fields and parsed values are
+projected once and then referenced, because Spark does not share an
+expression across the branches of conditional expressions.  Callers split accepted rows
 from the quarantine with ``where(reason is null)`` / ``where(reason is not
 null)``, so one scan feeds both outputs and accepted plus rejected rows always
 equal the input.
@@ -26,16 +28,21 @@ def parse_view_lines(df: DataFrame, line: str = "line") -> DataFrame:
     the time BIGINT text (optional sign and decimal digits, full-width digits
     allowed).  ``reason`` is the first failing check: arity, type or time.
     """
-    fields = split_fields(line)
-    etype = java_int(field(fields, 3), "int")
-    etime = java_int(field(fields, 4), "bigint")
+    split = df.select("*", split_fields(line).alias("__fields"))
+    fields = F.col("__fields")
+    typed = split.select(
+        "*",
+        java_int(field(fields, 3), "int").alias("__etype"),
+        java_int(field(fields, 4), "bigint").alias("__etime"),
+    )
+    etype, etime = F.col("__etype"), F.col("__etime")
     reason = (
         F.when(F.size(fields) < 4, F.lit("arity"))
         .when(etype.isNull(), F.lit("type"))
         .when(etime.isNull(), F.lit("time"))
     )
-    return df.select(
-        "*",
+    return typed.select(
+        *df.columns,
         field(fields, 1).alias("product_id"),
         field(fields, 2).alias("user_name"),
         etype.alias("event_type"),
@@ -48,12 +55,15 @@ def parse_exact_arity(df: DataFrame, names: tuple[str, ...], line: str = "line")
     """Lines that must have exactly ``len(names)`` comma fields after trailing
     commas are stripped; fields stay untrimmed text.  Reasons: ``blank`` for an
     empty or white-space line, else ``arity``."""
-    fields = split_fields(line)
+    split = df.select("*", split_fields(line).alias("__fields"))
+    fields = F.col("__fields")
     reason = F.when(is_blank(line), F.lit("blank")).when(F.size(fields) != len(names), F.lit("arity"))
-    return df.select(
-        "*",
-        *[F.when(reason.isNull(), field(fields, i + 1)).alias(n) for i, n in enumerate(names)],
-        reason.alias("reason"),
+    checked = split.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *df.columns,
+        *[F.when(ok, field(fields, i + 1)).alias(n) for i, n in enumerate(names)],
+        "reason",
     )
 
 
@@ -61,15 +71,19 @@ def parse_typed_accounts(df: DataFrame, line: str = "line") -> DataFrame:
     """Account lines as a typed 7-column CSV record: every field kept (trailing
     empty ones too), exactly seven fields, status empty (null) or strict INT
     text.  ``reason``: ``arity`` or ``status``."""
-    fields = split_all(line)
+    split = df.select("*", split_all(line).alias("__fields"))
+    fields = F.col("__fields")
     status_text = field(fields, 6)
-    status = strict_int(status_text, "int")
+    typed = split.select("*", strict_int(status_text, "int").alias("__status"))
+    status = F.col("__status")
     reason = (
         F.when(F.size(fields) != 7, F.lit("arity"))
         .when((status_text != "") & status.isNull(), F.lit("status"))
     )
-    out = [F.when(reason.isNull(), field(fields, i + 1)).alias(n) for i, n in enumerate(ACCOUNT_FIELDS) if n != "status"]
-    return df.select("*", *out, F.when(reason.isNull(), status).alias("status"), reason.alias("reason"))
+    checked = typed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    out = [F.when(ok, field(fields, i + 1)).alias(n) for i, n in enumerate(ACCOUNT_FIELDS) if n != "status"]
+    return checked.select(*df.columns, *out, F.when(ok, status).alias("status"), "reason")
 
 
 def _absent(kind: Column) -> Column:
@@ -90,16 +104,25 @@ def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
     integer within INT, weight any number.  Anything else is rejected with a
     reason and null values.
     """
-    v = F.try_parse_json(F.col(body))
-    # Valid JSON whose text starts with "{" and ends with "}" is one object;
-    # checking the text avoids building a type description of every body.
-    is_object = F.regexp_like(F.col(body), F.lit(r"\A\s*\{[\s\S]*\}\s*\z"))
+    # The parsed value and the kinds of its fields are projected once; the
+    # checks below use them in conditional branches, where Spark would
+    # otherwise re-parse the body for every reference.
+    parsed = df.select("*", F.try_parse_json(F.col(body)).alias("__v"))
+    v = F.col("__v")
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
 
-    name_k, pid_k, age_k, weight_k = kind("name"), kind("personalID"), kind("age"), kind("weight")
-    age_value = F.try_variant_get(v, "$.age", "int")
+    typed = parsed.select(
+        "*",
+        kind("name").alias("__name_k"), kind("personalID").alias("__pid_k"),
+        kind("age").alias("__age_k"), kind("weight").alias("__weight_k"),
+        F.try_variant_get(v, "$.age", "int").alias("__age"),
+    )
+    name_k, pid_k, age_k, weight_k = (F.col(c) for c in ("__name_k", "__pid_k", "__age_k", "__weight_k"))
+    age_value = F.col("__age")
+    # Valid JSON whose text starts with "{" and ends with "}" is one object.
+    is_object = F.regexp_like(F.col(body), F.lit(r"\A\s*\{[\s\S]*\}\s*\z"))
     reason = (
         F.when(v.isNull(), F.lit("malformed"))
         .when(~is_object, F.lit("not_object"))
@@ -108,13 +131,14 @@ def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
         .when(~(_absent(age_k) | ((age_k == "BIGINT") & age_value.isNotNull())), F.lit("age_type"))
         .when(~(_absent(weight_k) | _numeric(weight_k)), F.lit("weight_type"))
     )
-    ok = reason.isNull()
-    return df.select(
-        "*",
+    checked = typed.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return checked.select(
+        *df.columns,
         ok.alias("ok"),
         F.when(ok, F.try_variant_get(v, "$.name", "string")).alias("name"),
         F.when(ok, F.try_variant_get(v, "$.personalID", "bigint")).alias("personal_id"),
         F.when(ok, age_value).alias("age"),
         F.when(ok, F.try_variant_get(v, "$.weight", "double")).alias("weight"),
-        reason.alias("reason"),
+        "reason",
     )
