@@ -121,3 +121,48 @@ def test_inactivity_stream_per_record_equals_batch(spark):
     want = sorted(tuple(r) for r in inactivity_reports(spark.createDataFrame(rows, schema), "key", "ts_ms", "seq").collect())
     # The last row's key ends the input; its own report needs a later watermark, so compare the rest.
     assert [w for w in want if w[0] != "d"] == [g for g in got if g[0] != "d"]
+
+
+def _visit_batches(spark, root, folder, parts=4):
+    """Write url_visits as several files by seq range, read one file per micro-batch."""
+    from rillet.plans import visits
+
+    rows = visits.visits(spark, root)
+    seqs = sorted(r.seq for r in rows.select("seq").collect())
+    cuts = [seqs[i * len(seqs) // parts] for i in range(parts)] + [seqs[-1] + 1]
+    for i in range(parts):
+        rows.where((F.col("seq") >= cuts[i]) & (F.col("seq") < cuts[i + 1])).coalesce(1).write.parquet(f"{folder}/in/p{i}")
+    schema = "seq BIGINT, user STRING, url STRING, visit_time TIMESTAMP"
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+            .option("recursiveFileLookup", "true").parquet(f"{folder}/in"))
+
+
+def test_changelog_streams_equal_batch_and_materialize(spark, data_dir):
+    from rillet.plans import visits
+    from rillet.streaming.changelogs import (
+        apply_retraction_batch, count_changelog_stream, materialize_retractions, read_materialized)
+    from rillet.streaming.sinks import merge_batch
+
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    retract = count_changelog_stream(_visit_batches(spark, root, d))
+    run_to_end(append_files(retract, d + "/retract", d + "/ck1", available_now=True), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/retract").select("seq", "is_add", "user", "cnt").collect())
+    want = sorted(tuple(r) for r in visits.retract_visit_counts(spark, root).collect())
+    assert got == want
+
+    upsert = count_changelog_stream(_visit_batches(spark, root, d + "/u"), retract=False)
+    run_to_end(append_files(upsert, d + "/upsert", d + "/ck2", available_now=True), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/upsert").select("seq", "user", "cnt").collect())
+    assert got == sorted(tuple(r) for r in visits.upsert_visit_counts(spark, root).collect())
+
+    changes = spark.readStream.schema("seq BIGINT, user STRING, cnt BIGINT, is_add BOOLEAN").parquet(d + "/retract")
+    run_to_end(materialize_retractions(changes, d + "/table", d + "/ck3", available_now=True), 300)
+    final = sorted(tuple(r) for r in read_materialized(spark, d + "/table").collect())
+    assert final == sorted(tuple(r) for r in visits.visit_counts_per_user(spark, root).collect())
+    # Replaying the last batch id rewrites its version from the same predecessor: nothing changes.
+    from rillet.streaming.sinks import version_numbers
+    last = version_numbers(spark, d + "/table")[-1]
+    merge_batch(spark, spark.read.parquet(d + "/retract"), last, d + "/table", "user string, cnt bigint, mult bigint",
+                apply_retraction_batch)
+    assert sorted(tuple(r) for r in read_materialized(spark, d + "/table").collect()) == final
