@@ -30,15 +30,16 @@ KAFKA_RECORD_SCHEMA = (
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """A stream over a parquet folder, or over one parquet file (its folder,
-    filtered to that file name), with a declared schema."""
+    """A stream over a parquet folder (files at any depth), or over one
+    parquet file (its folder, filtered to that file name), with a declared
+    schema."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 # ---------------------------------------------------------------- append-only file sink

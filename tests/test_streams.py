@@ -166,3 +166,52 @@ def test_changelog_streams_equal_batch_and_materialize(spark, data_dir):
     merge_batch(spark, spark.read.parquet(d + "/retract"), last, d + "/table", "user string, cnt bigint, mult bigint",
                 apply_retraction_batch)
     assert sorted(tuple(r) for r in read_materialized(spark, d + "/table").collect()) == final
+
+
+def _split_files(spark, df, folder, order, parts):
+    keys = sorted(r[0] for r in df.select(order).collect())
+    cuts = [keys[i * len(keys) // parts] for i in range(parts)] + [keys[-1] + 1]
+    return [df.where((F.col(order) >= cuts[i]) & (F.col(order) < cuts[i + 1])) for i in range(parts)]
+
+
+def test_merge_restart_does_not_double_count(spark, data_dir):
+    from rillet.plans import views
+    from rillet.streaming.jobs import merge_view_count_batches
+
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pieces = _split_files(spark, views.product_views(spark, root), d, "seq", 4)
+    for i, piece in enumerate(pieces[:2]):
+        piece.coalesce(1).write.parquet(f"{d}/in/p{i}")
+    merge_view_count_batches(spark, d + "/in", d + "/table", d + "/ck", max_files=1)
+    for i, piece in enumerate(pieces[2:], start=2):  # more input arrives after the stop
+        piece.coalesce(1).write.parquet(f"{d}/in/p{i}")
+    final = merge_view_count_batches(spark, d + "/in", d + "/table", d + "/ck", max_files=1)
+    assert sorted(final.collect()) == sorted(views.view_counts_upsert_by_product(spark, root).collect())
+
+
+def test_consumer_restart_loses_and_repeats_nothing(spark, data_dir):
+    from rillet.plans import messages
+    from rillet.streaming.jobs import KAFKA_RECORD_SCHEMA, consume_to_files
+
+    root = f"{data_dir}/odd"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = messages.consumed_records(spark, root)
+    pieces = _split_files(spark, records.withColumn("__n", F.unix_micros("timestamp")), d, "__n", 3)
+    schema = KAFKA_RECORD_SCHEMA
+
+    def run():
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+                  .option("recursiveFileLookup", "true").parquet(d + "/in"))
+        query = consume_to_files(stream, d + "/out", d + "/ck")
+        query.processAllAvailable()
+        query.stop()
+
+    pieces[0].drop("__n").coalesce(1).write.parquet(f"{d}/in/p0")
+    run()
+    for i, piece in enumerate(pieces[1:], start=1):
+        piece.drop("__n").coalesce(1).write.parquet(f"{d}/in/p{i}")
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/out").collect())
+    want = sorted(tuple(r) for r in messages.kafka_consume_decode(spark, root).collect())
+    assert got == want
