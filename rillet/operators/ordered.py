@@ -152,8 +152,10 @@ def ordered_scan(
     )
 
     total_names = {name: f"__total_{name}" for name in aggs}
-    # Cold keys sit in bucket -1 and never need a carry.
-    totals = staged.where(F.col(_BKT) >= 0).groupBy(*part).agg(
+    # Cold keys sit in bucket -1 and never need a carry.  The totals come from
+    # the window's output, which is already partitioned by (key, bucket): the
+    # aggregate needs no exchange and the source is scanned once.
+    totals = windowed.where(F.col(_BKT) >= 0).groupBy(*part).agg(
         *[_total_agg(a, order, reverse).alias(total_names[n]) for n, a in aggs.items()]
     )
     bucket_order = F.col(_BKT).desc() if reverse else F.col(_BKT).asc()
