@@ -56,20 +56,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and lineage-cutting tables.
 
     Uses ``spark.checkpoint.dir`` as the cluster sets it.  Only a local-mode
-    session without that setting (tests, laptops) gets a new scratch folder;
-    on a cluster a missing setting is an error, never a machine-local folder.
+    session without that setting (tests, laptops) gets a new scratch folder,
+    registered with ``SparkContext.setCheckpointDir`` (the setting itself is
+    fixed once the session starts).  On a cluster a missing setting is an
+    error, never a machine-local folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         configured = configured.rstrip("/")
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        # SparkContext keeps checkpoints in a per-application subfolder of the given folder.
+        return existing.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="rillet-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
