@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from rillet.operators.enrich import ship_by_value
 from rillet.plans.hosts import ALERT_TEXT
 
 ALERT_SCHEMA = "host string, armed_at timestamp, alert_at timestamp, message string"
@@ -106,6 +107,7 @@ def alert_stream(accepted: DataFrame, delay_seconds: int = 20, watermark: str =
     """Alerts from a stream of accepted host lines (``line_no``, ``received_at``, ``host``, ``status``)."""
     spark = accepted.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_by_value(HostAlertProcessor)
     rows = accepted.select("host", "line_no", "status", "received_at",
                            F.unix_micros("received_at").alias("clock_us"))
     return (

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from rillet.operators.enrich import ship_by_value
 from rillet.streaming.alerts import ROCKSDB_PROVIDER
 from rillet.streaming.sinks import read_latest, versioned_merge
 
@@ -66,6 +67,7 @@ class CountChangelogProcessor(StatefulProcessor):
 def count_changelog_stream(visits: DataFrame, retract: bool = True) -> DataFrame:
     """Per-row retract (or upsert) changelog of ``count(url)`` per user on a stream."""
     visits.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_by_value(CountChangelogProcessor)
     schema = "seq bigint, user string, cnt bigint" + (", is_add boolean" if retract else "")
     return (
         visits.select("seq", "user", "url")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from rillet.operators.enrich import ship_by_value
 from rillet.streaming.alerts import ROCKSDB_PROVIDER
 
 REPORT_SCHEMA = "key string, seq bigint, count bigint, last_modified bigint"
@@ -76,6 +77,7 @@ class InactivityProcessor(StatefulProcessor):
 def inactivity_stream(rows: DataFrame, gap_ms: int = 9000, delay: str = "0 seconds") -> DataFrame:
     """Inactivity reports from a stream of ``seq``, ``key``, ``ts_ms`` rows."""
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_by_value(InactivityProcessor)
     timed = rows.select("key", "seq", "ts_ms", F.timestamp_millis("ts_ms").alias("event_ts"))
     return (
         timed.withWatermark("event_ts", delay)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from rillet.operators.parsing import parse_view_lines
 from rillet.plans.views import VIEW, merge_view_counts, view_counts
@@ -123,3 +124,36 @@ def decoded_stream(records: DataFrame, dedupe_window: str = "10 minutes") -> Dat
 def consume_to_files(records: DataFrame, sink: str, checkpoint: str, trigger_seconds: int = 5):
     """Start the consumer: decoded lines to a checkpointed parquet sink every few seconds."""
     return append_files(decoded_stream(records), sink, checkpoint, trigger_seconds=trigger_seconds)
+
+
+# ---------------------------------------------------------------- job-wide counters on streams
+
+def observed(stream: DataFrame, name: str, column: str = "rows") -> DataFrame:
+    """Rows pass through unchanged while a named observation counts them per micro-batch."""
+    return stream.observe(name, F.count(F.lit(1)).alias(column))
+
+
+class ObservedTotals(StreamingQueryListener):
+    """Sums named observations over the progress events of every query.
+
+    Each micro-batch reports its own rows once it commits, so a restarted
+    query adds only what it newly reads.
+    """
+
+    def __init__(self):
+        self.totals: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        for name, row in (event.progress.observedMetrics or {}).items():
+            for field, value in row.asDict().items():
+                key = f"{name}.{field}"
+                self.totals[key] = self.totals.get(key, 0) + int(value or 0)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass

@@ -215,3 +215,26 @@ def test_consumer_restart_loses_and_repeats_nothing(spark, data_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(d + "/out").collect())
     want = sorted(tuple(r) for r in messages.kafka_consume_decode(spark, root).collect())
     assert got == want
+
+
+def test_stream_row_counter_counts_each_row_once(spark, data_dir):
+    from rillet.plans import views
+    from rillet.streaming.jobs import PRODUCT_VIEWS_SCHEMA, ObservedTotals, observed
+
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    listener = ObservedTotals()
+    spark.streams.addListener(listener)
+    try:
+        for _ in range(2):  # the second run restarts from the checkpoint and reads nothing new
+            stream = observed(parquet_stream(spark, f"{root}/product_views.parquet", PRODUCT_VIEWS_SCHEMA), "row_counter")
+            run_to_end(append_files(stream, d + "/out", d + "/ck", available_now=True), 300)
+        spark.streams.awaitAnyTermination(1)
+        import time
+
+        deadline = time.time() + 10
+        while listener.totals.get("row_counter.rows") is None and time.time() < deadline:
+            time.sleep(0.2)
+        assert listener.totals.get("row_counter.rows") == views.product_views(spark, root).count()
+    finally:
+        spark.streams.removeListener(listener)
