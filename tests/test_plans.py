@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rillet.operators.ordered import Agg, ordered_scan
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-PYTHON_JOBS = {"async_lookup_enrich", "student_json_rejects"}
+PYTHON_JOBS = {"async_lookup_enrich"}
 EAGER_JOBS = {"job_row_counter", "account_bank_status_sums", "account_id_insert"}
 MODULES = ["views", "visits", "accounts", "hosts", "words", "students", "keyed", "messages", "items"]
 
@@ -32,7 +32,8 @@ def _jobs():
                                                              "kv_last_write_sink", "kafka_views_sliding_counts",
                                                              "running_filter_distinct", "sketch_distinct_users",
                                                              "distinct_viewers_per_window", "adaptive_distinct_users",
-                                                             "key_partition", "kafka_keyed_json_publish"}:
+                                                             "key_partition", "kafka_keyed_json_publish",
+                                                             "student_json_rejects", "host_alert_payloads"}:
                 if attr not in PYTHON_JOBS | EAGER_JOBS and callable(getattr(mod, attr)):
                     out.append(pytest.param(getattr(mod, attr), id=attr))
     return out
