@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.distinct import hll_estimate, hll_sketches, hll_union, running_bloom_distinct, theta_distinct
 from rillet.operators.lateness import lateness_class, with_watermark
-from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, Agg, ordered_scan, previous_value, prior_maximum
+from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, ordered_scan, previous_value, prior_maximum
 from rillet.operators.parsing import parse_view_lines
 from rillet.operators.routing import tag_all, tag_first
 from rillet.operators.windows import explode_sliding_ms, format_ms, window_start_ms
