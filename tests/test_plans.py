@@ -115,3 +115,15 @@ def test_accepted_plus_too_late_equals_input(spark, odd_root):
     assert sum(counts.values()) == total
     assert keyed.too_late_keyed_values(spark, odd_root).count() == counts.get("too_late", 0)
     assert set(counts) <= {"on_time", "allowed_late", "too_late"}
+
+
+def test_small_buckets_equal_default_on_real_tables(spark, odd_root):
+    from rillet.operators.lateness import with_watermark
+    from rillet.plans import keyed, views
+
+    parsed = views.view_line_records(spark, odd_root)
+    base = sorted(views.sliding_view_report(parsed).collect())
+    assert sorted(views.sliding_view_report(parsed, bucket_width=97).collect()) == base
+    rows = keyed.keyed_values(spark, odd_root).select("seq", "ts_ms")
+    wm_default = sorted(with_watermark(rows, "seq", "ts_ms").collect())
+    assert sorted(with_watermark(rows, "seq", "ts_ms", bucket_width=53).collect()) == wm_default
