@@ -238,3 +238,21 @@ def test_stream_row_counter_counts_each_row_once(spark, data_dir):
         assert listener.totals.get("row_counter.rows") == views.product_views(spark, root).count()
     finally:
         spark.streams.removeListener(listener)
+
+
+def test_stream_lateness_classes_equal_batch(spark, data_dir):
+    from rillet.plans import keyed
+    from rillet.streaming.lateness import classify_lateness_stream
+
+    root = f"{data_dir}/odd"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, piece in enumerate(_split_files(spark, keyed.keyed_values(spark, root), d, "seq", 4)):
+        piece.coalesce(1).write.parquet(f"{d}/in/p{i}")
+    schema = "seq BIGINT, key STRING, value BIGINT, ts_ms BIGINT, arrived_at TIMESTAMP"
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(d + "/in"))
+    run_to_end(classify_lateness_stream(stream, d + "/out", d + "/carry", d + "/ck", available_now=True), 300)
+    got = sorted((r.seq, r.wm, r["class"]) for r in spark.read.parquet(d + "/out").collect())
+    want = sorted((r.seq, r.wm, r["class"]) for r in keyed.classified_values(spark, root).collect())
+    assert got == want
+    assert {c for _, _, c in got} == {"on_time", "allowed_late", "too_late"}
