@@ -56,3 +56,20 @@ def classify_lateness_stream(stream: DataFrame, out: str, carry: str, checkpoint
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def window_sums_update_stream(rows: DataFrame, *, size: str = "10 seconds", delay_ms: int = 0,
+                              lateness_ms: int = 2_000) -> DataFrame:
+    """Cheaper approximation of the lateness job on a stream: per-key sums in
+    tumbling event-time windows kept open for ``delay + lateness``.  Run it in
+    ``update`` output mode: a window's total is re-emitted whenever a row
+    (on time or allowed-late) changes it, and rows behind the watermark are
+    dropped by Spark.  The watermark moves per micro-batch, not per row."""
+    timed = rows.select("key", "value", F.timestamp_millis("ts_ms").alias("event_ts"))
+    sums = (
+        timed.withWatermark("event_ts", f"{(delay_ms + lateness_ms) / 1000} seconds")
+        .groupBy("key", F.window("event_ts", size).alias("w"))
+        .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("total"))
+    )
+    return sums.select("key", F.unix_millis("w.start").alias("window_start"),
+                       F.unix_millis("w.end").alias("window_end"), "total")

@@ -256,3 +256,21 @@ def test_stream_lateness_classes_equal_batch(spark, data_dir):
     want = sorted((r.seq, r.wm, r["class"]) for r in keyed.classified_values(spark, root).collect())
     assert got == want
     assert {c for _, _, c in got} == {"on_time", "allowed_late", "too_late"}
+
+
+def test_update_mode_window_sums_single_batch(spark, data_dir):
+    from rillet.plans import keyed
+    from rillet.streaming.lateness import window_sums_update_stream
+
+    root = f"{data_dir}/sf0.001"
+    schema = "seq BIGINT, key STRING, value BIGINT, ts_ms BIGINT, arrived_at TIMESTAMP"
+    stream = parquet_stream(spark, f"{root}/keyed_values.parquet", schema)
+    query = (window_sums_update_stream(stream).writeStream.outputMode("update").format("memory")
+             .queryName("window_sums_update").trigger(availableNow=True).start())
+    run_to_end(query, 300)
+    got = sorted(tuple(r) for r in spark.table("window_sums_update").collect())
+    # In one micro-batch nothing is behind the watermark yet, so every row counts.
+    rows = keyed.keyed_values(spark, root)
+    want = rows.groupBy("key", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(10000))).alias("window_start")).agg(
+        F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("total"))
+    assert got == sorted((r.key, r.window_start, r.window_start + 10000, r.total) for r in want.collect())
