@@ -274,3 +274,77 @@ def test_update_mode_window_sums_single_batch(spark, data_dir):
     want = rows.groupBy("key", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(10000))).alias("window_start")).agg(
         F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("total"))
     assert got == sorted((r.key, r.window_start, r.window_start + 10000, r.total) for r in want.collect())
+
+
+class TimedStore:
+    """Test key-value client: each SET is logged with the time it was made."""
+
+    def __init__(self, folder):
+        import os
+
+        self.handle = open(os.path.join(folder, f"kv-{os.getpid()}-{id(self)}.jsonl"), "a", encoding="utf-8")
+
+    def set(self, key, value):
+        import json
+        import time
+
+        self.handle.write(json.dumps([time.time_ns(), key, value]) + "\n")
+
+    def close(self):
+        self.handle.close()
+
+    @staticmethod
+    def content(folder):
+        import json
+        import os
+
+        writes = []
+        for name in os.listdir(folder):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                writes += [json.loads(line) for line in fh]
+        return {k: v for _, k, v in sorted(writes, key=lambda w: w[0])}
+
+
+def test_key_value_stream_ends_with_last_writes(spark, data_dir):
+    import os
+
+    from rillet.plans import messages
+    from rillet.streaming.delivery import key_value_stream
+    from rillet.streaming.jobs import KAFKA_RECORD_SCHEMA
+    root = f"{data_dir}/odd"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = messages.consumed_records(spark, root)
+    for i, piece in enumerate(_split_files(spark, records.withColumn("__n", F.unix_micros("timestamp")), d, "__n", 3)):
+        piece.drop("__n").coalesce(1).write.parquet(f"{d}/in/p{i}")
+    stream = (spark.readStream.schema(KAFKA_RECORD_SCHEMA).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(d + "/in"))
+    os.makedirs(d + "/store")
+    run_to_end(key_value_stream(stream, lambda: TimedStore(d + "/store"), d + "/ck", available_now=True), 300)
+    assert TimedStore.content(d + "/store") == {r.key: r.value for r in messages.kv_last_write_sink(spark, root).collect()}
+
+
+def test_alert_delivery_stream_posts_every_alert(spark, data_dir):
+    import json
+    import os
+
+    from rillet.streaming.delivery import alert_delivery_stream
+    from test_sinks import FileTransport
+
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up far-future line for a made-up host: it moves the watermark past every due time.
+    spark.createDataFrame([(10**12, "2030-01-01 00:00:00", "sentinel,2030-01-01 00:00,RUNNING")],
+                          "line_no long, received_at string, line string").select(
+        "line_no", F.to_timestamp("received_at").alias("received_at"), "line").write.parquet(d + "/sentinel")
+    lines = parquet_stream(spark, f"{root}/host_status_lines.parquet", LINE_SCHEMA).unionByName(
+        parquet_stream(spark, d + "/sentinel", LINE_SCHEMA))
+    accepted = parse_exact_arity(lines, hosts.HOST_FIELDS).where(F.col("reason").isNull())
+    os.makedirs(d + "/posts")
+    query = alert_delivery_stream(alert_stream(accepted), lambda: FileTransport(d + "/posts"),
+                                  "https://chat.invalid/hook", d + "/ck", available_now=True)
+    run_to_end(query, 300)
+    posts = []
+    for name in os.listdir(d + "/posts"):
+        with open(os.path.join(d + "/posts", name), encoding="utf-8") as fh:
+            posts += [json.loads(line) for line in fh]
+    assert len({p["key"] for p in posts}) == hosts.host_failure_alerts(spark, root).count() > 0
