@@ -29,22 +29,26 @@ MULTISET_SCHEMA = "user string, cnt bigint, mult bigint"
 
 
 class CountChangelogProcessor(StatefulProcessor):
-    """Keyed by ``user``; input columns ``seq`` and ``url``."""
+    """Keyed by one key column; input columns ``order_value`` and ``counted_value``; output
+    columns named after the caller's key, order and count columns."""
 
-    def __init__(self, retract: bool = True):
+    def __init__(self, retract: bool = True, key: str = "user", seq: str = "seq", out: str = "cnt"):
         self.retract = retract
+        self.key = key
+        self.seq = seq
+        self.out = out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("cnt", "cnt long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows)).sort_values("seq")
-        user = key[0]
+        batch = pd.concat(list(rows)).sort_values("order_value")
+        key_value = key[0]
         seen = self.count.exists()
         cnt = self.count.get()[0] if seen else 0
         seqs, adds, cnts = [], [], []
-        for seq, url in zip(batch["seq"].tolist(), batch["url"].tolist()):
-            present = url is not None and url == url
+        for seq, value in zip(batch["order_value"].tolist(), batch["counted_value"].tolist()):
+            present = value is not None and value == value
             if not seen:
                 cnt, seen = (1 if present else 0), True
                 seqs.append(seq), adds.append(True), cnts.append(cnt)
@@ -55,7 +59,7 @@ class CountChangelogProcessor(StatefulProcessor):
                 seqs.append(seq), adds.append(True), cnts.append(cnt)
         self.count.update((cnt,))
         if seqs:
-            frame = {"seq": seqs, "user": [user] * len(seqs), "cnt": cnts}
+            frame = {self.seq: seqs, self.key: [key_value] * len(seqs), self.out: cnts}
             if self.retract:
                 frame["is_add"] = adds
             yield pd.DataFrame(frame)
@@ -64,15 +68,18 @@ class CountChangelogProcessor(StatefulProcessor):
         pass
 
 
-def count_changelog_stream(visits: DataFrame, retract: bool = True) -> DataFrame:
-    """Per-row retract (or upsert) changelog of ``count(url)`` per user on a stream."""
-    visits.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+def count_changelog_stream(rows: DataFrame, retract: bool = True, *, key: str = "user", value: str = "url",
+                           seq: str = "seq", out: str = "cnt") -> DataFrame:
+    """Per-row retract (or upsert) changelog of ``count(value)`` per ``key`` on a stream."""
+    rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     ship_by_value(CountChangelogProcessor)
-    schema = "seq bigint, user string, cnt bigint" + (", is_add boolean" if retract else "")
+    key_type = rows.schema[key].dataType.simpleString()
+    seq_type = rows.schema[seq].dataType.simpleString()
+    schema = f"`{seq}` {seq_type}, `{key}` {key_type}, `{out}` bigint" + (", is_add boolean" if retract else "")
     return (
-        visits.select("seq", "user", "url")
-        .groupBy("user")
-        .transformWithStateInPandas(CountChangelogProcessor(retract), schema, "append", "None")
+        rows.select(key, F.col(seq).alias("order_value"), F.col(value).alias("counted_value"))
+        .groupBy(key)
+        .transformWithStateInPandas(CountChangelogProcessor(retract, key, seq, out), schema, "append", "None")
     )
 
 

@@ -348,3 +348,20 @@ def test_alert_delivery_stream_posts_every_alert(spark, data_dir):
         with open(os.path.join(d + "/posts", name), encoding="utf-8") as fh:
             posts += [json.loads(line) for line in fh]
     assert len({p["key"] for p in posts}) == hosts.host_failure_alerts(spark, root).count() > 0
+
+
+def test_changelog_stream_for_bank_status_counts(spark, data_dir):
+    from rillet.operators.parsing import parse_typed_accounts
+    from rillet.plans import accounts
+    from rillet.streaming.changelogs import count_changelog_stream
+
+    root = f"{data_dir}/odd"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = parquet_stream(spark, f"{root}/account_lines.parquet", "line_no BIGINT, line STRING")
+    records = parse_typed_accounts(lines).where(F.col("reason").isNull())
+    changes = count_changelog_stream(records, key="bank", value="status", seq="line_no", out="count")
+    run_to_end(append_files(changes, d + "/out", d + "/ck", available_now=True), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(d + "/out").select("line_no", "is_add", "bank", "count").collect())
+    want = sorted(tuple(r) for r in accounts.bank_status_count_changelog(spark, root).select(
+        "line_no", "is_add", "bank", "count").collect())
+    assert got == want
