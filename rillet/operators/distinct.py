@@ -19,10 +19,11 @@ def bitmap_parts(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Exact mergeable id sets: one bitmap per (keys, id bucket).
 
     ``bitmap_construct_agg`` aggregates partially on the map side, so a hot
-    key costs one bitmap per bucket per task, not one row per id.
+    key costs one bitmap per bucket per task, not one row per id.  Null ids
+    are skipped but keep their key, with an empty bitmap, so every key
+    appears in the counts.
     """
-    ids = df.where(F.col(id_col).isNotNull())
-    return ids.groupBy(*keys, F.bitmap_bucket_number(id_col).alias("id_bucket")).agg(
+    return df.groupBy(*keys, F.bitmap_bucket_number(id_col).alias("id_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(id_col)).alias("bitmap")
     )
 
