@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.llm.common import hashed_words, ship_package, text_pieces
 from rillet.sources.tables import read_table
@@ -26,7 +27,7 @@ MOST_ITEM_WORDS = 20_000_000
 #: Bytes of text that are indexed at once.
 SHARD_BYTES = 4 << 20
 
-FOUND = "n_words long, n_hit long, n_items long, items_sha256 string, item_ids array<{}>, n_near_items long"
+FOUND = "struct<n_words: bigint, n_hit: bigint, n_items: bigint, items_sha256: string, item_ids: array<{}>, n_near_items: bigint>"
 
 
 class Phrases:
@@ -99,16 +100,14 @@ def phrase_matches(
     items: DataFrame,
     words: int = PHRASE_WORDS,
     slop: int = SLOP,
-    id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
-) -> DataFrame:
-    """Find benchmark phrases in documents.
+) -> Column:
+    """The benchmark phrases in a text of ``docs``.
 
     A phrase is ``words`` consecutive words of an item, or all words of a
-    shorter one.  Returns one row per input row: the id, ``n_words``,
-    ``n_hit`` (words inside exact matches, overlaps counted once), ``n_items``
+    shorter one.  The column is a struct of ``n_words``, ``n_hit`` (words inside exact matches, overlaps counted once), ``n_items``
     and ``item_ids`` (distinct items with an exact match, sorted as strings),
     ``items_sha256`` (digest of those ids joined by commas) and
     ``n_near_items`` (further items of which a phrase stands with every word at
@@ -116,7 +115,7 @@ def phrase_matches(
 
     The benchmark goes to every task; one of more than ``MOST_ITEM_WORDS``
     words is refused, so split it.  Null and empty texts have no words; items
-    without an id match but are not listed.  Other columns are ignored.
+    without an id match but are not listed.
     """
     rows = items.select(items[item_id_col], items[item_text_col])
     size = rows.selectExpr(f"coalesce(sum(octet_length(`{item_text_col}`)), 0)").first()[0]
@@ -124,15 +123,16 @@ def phrase_matches(
         raise ValueError(f"the benchmark holds {size} bytes; match it in parts")
     phrases = Phrases([tuple(r) for r in rows.collect()], words)
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
-    kind = docs.select(docs[id_col]).schema[0].dataType.simpleString()
     item_kind = rows.schema[0].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, " + FOUND.format(item_kind)
-    names = [c.split()[0] for c in FOUND.split(", ")]
+    listed_kind = pa.list_(pa.string() if item_kind == "string" else pa.int64())
+    names = ["n_words", "n_hit", "n_items", "items_sha256", "item_ids", "n_near_items"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), listed_kind, pa.int64()]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         phrases = shared.value
         for batch in batches:
-            for first, offsets, data in text_pieces(batch.column(1), SHARD_BYTES):
+            parts = []
+            for _, offsets, data in text_pieces(batch, SHARD_BYTES):
                 hashes, _, _, numbers = hashed_words(offsets, data)
                 sizes = np.diff(numbers)
                 doc = np.repeat(np.arange(len(sizes)), sizes)
@@ -161,18 +161,22 @@ def phrase_matches(
                     listed,
                     [len(near_items.get(d, set()) - exact_items.get(d, set())) for d in range(len(sizes))],
                 ]
-                ids = batch.column(0).slice(first, len(sizes))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string() if item_kind == "string" else pa.int64()), pa.int64()]
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, k) for c, k in zip(columns, kinds))], [id_col, *names])
+                parts.append(pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(zip(names, kinds))))
 
     ship_package()
-    return docs.select(docs[id_col], docs[text_col]).mapInArrow(search, schema)
+    return F.arrow_udf(search, FOUND.format("string" if item_kind == "string" else "bigint"))(docs[text_col])
+
+
+#: A text is contaminated if a twentieth of its words or more are benchmark phrases.
+CONTAMINATED = "found.n_hit > 0 AND 20 * found.n_hit >= found.n_words"
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is benchmark text; contaminated from a twentieth of its words on."""
-    found = phrase_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", phrase_matches(docs, read_table(spark, root, "benchmark")).alias("found"))
     return found.selectExpr(
-        "doc_id", "n_words", "n_hit", "n_items", "items_sha256",
-        "n_hit > 0 AND 20 * n_hit >= n_words AS contaminated", "n_near_items", "item_ids",
+        "doc_id", "found.n_words", "found.n_hit", "found.n_items", "found.items_sha256",
+        f"{CONTAMINATED} AS contaminated", "found.n_near_items", "found.item_ids",
     )

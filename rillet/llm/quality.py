@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import labelled_sample, mixed, ship_package, text_pieces
@@ -133,35 +133,31 @@ def fitted(docs: DataFrame, labels: DataFrame, label: str, usable: str, id_col:
     )
 
 
-def quality_scores(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", usable: str = "true", id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Score each text's quality from 0 to 1, as ``label`` (0 or 1) marks it.
+def quality_of(docs: DataFrame, labels: DataFrame, label: str = "quality", usable: str = "true", id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The quality of a text of ``docs``, from 0 to 1, as ``label`` (0 or 1) marks it.
 
     The model is fitted to at most ``TRAIN_ROWS`` labelled documents that meet
     the SQL condition ``usable``, half of them of each class if there are
     enough, chosen by a hash of the id.  Only the text is looked at.  Every text
     is scored whole.
 
-    Returns one row per input row: id and ``score``.  Null and empty texts have
-    no n-grams and get the score of the bias alone.  With labels of one class,
-    or none, every text gets the same score.  Other columns are ignored.
+    Null and empty texts have no n-grams and get the score of the bias alone.
+    With labels of one class, or none, every text gets the same score.
     """
     ship_package()
     model = docs.sparkSession.sparkContext.broadcast(fitted(docs, labels, label, usable, id_col, text_col))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for first, offsets, data in text_pieces(batch.column(1)):
-                scores = model.value.scores(*indicators(offsets, data), len(offsets) - 1)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(scores)), pa.array(scores)], [id_col, "score"])
+            scores = [model.value.scores(*indicators(offsets, data), len(offsets) - 1) for _, offsets, data in text_pieces(batch)]
+            yield pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    rows = docs.select(docs[id_col], docs[text_col])
-    return rows.mapInArrow(score, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, score double")
+    return F.arrow_udf(score, "double")(docs[text_col])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a third of the labels, chosen by a checksum of the id, is held out."""
     held_out = "crc32(cast(doc_id AS string)) % 3 = 1"
-    scores = quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"), usable=f"NOT {held_out}")
+    docs = read_table(spark, root, "documents")
+    scores = docs.select("doc_id", quality_of(docs, read_table(spark, root, "labels"), usable=f"NOT {held_out}").alias("score"))
     return scores.select("doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
