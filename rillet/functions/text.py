@@ -52,8 +52,8 @@ def split_all(line: Column | str, sep: str = ",") -> Column:
 
 
 def is_blank(line: Column | str) -> Column:
-    """Empty or only white space (Java ``isBlank`` style)."""
-    return F.regexp_like(_col(line), F.lit(r"\A\s*\z"))
+    """Empty or only white space, full-width and other Unicode spaces included."""
+    return F.regexp_like(_col(line), F.lit(r"(?U)\A[\s\x1C-\x1F]*\z"))
 
 
 def field(fields: Column, position: int) -> Column:

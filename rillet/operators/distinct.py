@@ -54,15 +54,20 @@ def hll_estimate(sketch: Column | str) -> Column:
 def theta_lg_k(rsd: float) -> int:
     """Nominal-entries exponent for a target relative standard error: the sketch
     is exact while a group has fewer than ``2 ** lg_k`` distinct values."""
-    return max(4, min(26, math.ceil(math.log2(1.0 / (rsd * rsd)))))
+    lg_k = max(4, math.ceil(math.log2(1.0 / (rsd * rsd))))
+    if lg_k > 26:
+        raise ValueError(f"a relative error of {rsd} needs a larger sketch than Spark has (2^26 entries)")
+    return lg_k
 
 
 def theta_distinct(df: DataFrame, keys: Sequence[Column | str], value: str, rsd: float = 0.01,
                    out: str = "users_est") -> DataFrame:
     """Distinct count that is exact for small groups and a Theta sketch beyond."""
     lg_k = theta_lg_k(rsd)
+    # Sketches skip empty texts, so every value gets a letter in front.
+    named = F.concat(F.lit("v"), F.col(value).cast("string"))
     return df.groupBy(*keys).agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_k)).cast("double").alias(out)
+        F.theta_sketch_estimate(F.theta_sketch_agg(named, lg_k)).cast("double").alias(out)
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,30 +40,31 @@ def _answers(keys: list, lookup: Callable[[str], str], concurrency: int, timeout
         started[i] = time.monotonic()
         return lookup(key)
 
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+    pool = ThreadPoolExecutor(max_workers=concurrency)
+    try:
         futures = [pool.submit(call, i, k) for i, k in enumerate(keys)]
-        out = []
-        for i, fut in enumerate(futures):
-            while True:
-                try:
-                    out.append(fut.result(timeout=0.05))
-                    break
-                except TimeoutError:
-                    t0 = started.get(i)
-                    if t0 is not None and time.monotonic() - t0 > timeout_s:
-                        pool.shutdown(wait=False, cancel_futures=True)
-                        raise LookupTimeout(f"lookup of {keys[i]!r} exceeded {timeout_s} s") from None
-        return out
+        while True:
+            waiting = wait(futures, timeout=0.05).not_done
+            now = time.monotonic()
+            for i, future in enumerate(futures):
+                if future in waiting and i in started and now - started[i] > timeout_s:
+                    raise LookupTimeout(f"lookup of {keys[i]!r} exceeded {timeout_s} s")
+            if not waiting:
+                return [f.result() for f in futures]
+    finally:
+        # A call that never returns must not hold up the task's failure.
+        pool.shutdown(wait=False, cancel_futures=True)
 
 
 def async_lookup(df: DataFrame, key: str, out: str, lookup_factory: Callable[[], Callable[[str], str]], *,
-                 concurrency: int = 8, timeout_s: float = 20.0) -> DataFrame:
+                 concurrency: int = 8, timeout_s: float = 20.0, tasks: int = 16) -> DataFrame:
     """Add ``out`` = lookup(``key``) to every row, calling the lookup once per distinct key.
 
     ``lookup_factory`` runs on the executors and returns the lookup callable
-    (a client created once per task).
+    (a client created once per task).  Keys are spread over ``tasks`` tasks with
+    ``concurrency`` calls each, however little data they are.
     """
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().repartition(tasks, key)
     ship_by_value(_answers, lookup_factory)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,7 +28,8 @@ def parse_view_lines(df: DataFrame, line: str = "line") -> DataFrame:
     the time BIGINT text (optional sign and decimal digits, full-width digits
     allowed).  ``reason`` is the first failing check: arity, type or time.
     """
-    split = df.select("*", split_fields(line).alias("__fields"))
+    # The generator keeps filters on the reason above it, where each line has been split once.
+    split = df.select("*", F.explode(F.array(split_fields(line))).alias("__fields"))
     fields = F.col("__fields")
     typed = split.select(
         "*",
@@ -107,7 +108,14 @@ def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
     # The parsed value and the kinds of its fields are projected once; the
     # checks below use them in conditional branches, where Spark would
     # otherwise re-parse the body for every reference.
-    parsed = df.select("*", F.try_parse_json(F.col(body)).alias("__v"))
+    # The parser stops after the first value, so the body is parsed as the first
+    # element of an array that must go on with the body's own hash.
+    end = F.sha2(F.col(body), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), end, F.lit('"]')))
+    parsed = df.select("*", end.alias("__end"), pair.alias("__pair")).select(
+        "*",
+        F.when(F.try_variant_get("__pair", "$[1]", "string") == F.col("__end"), F.try_variant_get("__pair", "$[0]", "variant")).alias("__v"),
+    )
     v = F.col("__v")
 
     def kind(path: str) -> Column:

@@ -25,10 +25,11 @@ def window_start_ms(ms: Column | str, size: int) -> Column:
 def sliding_starts_ms(ms: Column | str, size: int, slide: int) -> Column:
     """Array of the starts ``s`` (multiples of ``slide``) with ``s <= ms < s + size``."""
     ms = _col(ms)
-    newest = ms - F.pmod(ms, F.lit(slide))
+    # At the ends of the BIGINT range a window that would start beyond it is left out.
+    newest = F.try_subtract(ms, F.pmod(ms, F.lit(slide)))
     span = (-(-size // slide) - 1) * slide
-    candidates = F.sequence(newest - F.lit(span), newest, F.lit(slide))
-    return F.filter(candidates, lambda s: s + F.lit(size) > ms)
+    candidates = F.sequence(F.coalesce(F.try_subtract(newest, F.lit(span)), newest), newest, F.lit(slide))
+    return F.filter(candidates, lambda s: ms - s < F.lit(size))
 
 
 def explode_sliding_ms(df: DataFrame, ms: str, size: int, slide: int, out: str = "window_start") -> DataFrame:
@@ -51,6 +52,17 @@ def tumbling_window(ts: Column | str, duration: str) -> Column:
     return F.window(_col(ts), duration)
 
 
-def format_ms(ms: Column | str, fmt: str = "yyyyMMdd HH:mm:ss") -> Column:
-    """Format epoch milliseconds in the session time zone."""
-    return F.date_format(ms_to_timestamp(ms), fmt)
+def window_end_ms(start: Column | str, size: int) -> Column:
+    """End of the window, at most the greatest BIGINT."""
+    return F.coalesce(F.try_add(_col(start), F.lit(size)), F.lit(2**63 - 1))
+
+
+# Milliseconds that a timestamp can hold on either side of 1970.
+TIMESTAMP_MS = 9_223_372_036_854_775
+
+
+def format_ms(ms: Column | str, fmt: str = "yyyyMMdd HH:mm:ss", tz: str = "UTC") -> Column:
+    """Format epoch milliseconds in time zone ``tz``, whatever the session's; null beyond the range of timestamps."""
+    ms = _col(ms)
+    local = F.convert_timezone(None, F.lit(tz), ms_to_timestamp(ms))
+    return F.when(ms.between(-TIMESTAMP_MS // 2, TIMESTAMP_MS // 2), F.date_format(local, fmt))

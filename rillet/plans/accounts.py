@@ -104,6 +104,19 @@ def account_bank_status_sums(spark: SparkSession, root: str, sink: str | None =
     return back.select("bank", F.col("status").alias("status_sum"))
 
 
+def typed_account_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of the typed CSV jobs: account lines that are no typed record, with ``arity`` or ``status``."""
+    return typed_accounts(spark, root).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+
+
+TYPED_ACCOUNT_REJECTS_SQL = """
+SELECT line_no, line, CASE WHEN len(string_split(line, ',')) != 7 THEN 'arity' ELSE 'status' END AS reason
+FROM account_lines
+WHERE len(string_split(line, ',')) != 7 OR (string_split(line, ',')[6] != '' AND
+  (NOT regexp_full_match(string_split(line, ',')[6], '-?[0-9]+') OR TRY_CAST(string_split(line, ',')[6] AS INTEGER) IS NULL))
+"""
+
+
 _TYPED_ACCOUNTS_SQL = """
 typed AS (
   SELECT line_no, string_split(line, ',') AS f FROM account_lines

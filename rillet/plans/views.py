@@ -16,7 +16,7 @@ from rillet.operators.lateness import lateness_class, with_watermark
 from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, ordered_scan, previous_value, prior_maximum
 from rillet.operators.parsing import parse_view_lines
 from rillet.operators.routing import tag_all, tag_first
-from rillet.operators.windows import explode_sliding_ms, format_ms, window_start_ms
+from rillet.operators.windows import explode_sliding_ms, format_ms, window_start_ms, window_end_ms
 from rillet.sources.tables import read_table
 
 VIEW = 1
@@ -46,11 +46,11 @@ def sliding_view_report(parsed: DataFrame, *, size_ms: int = 3000, slide_ms: int
     scanned = prior_maximum(accepted, "line_no", "event_time", "prior_max", bucket_width=bucket_width)
     views = explode_sliding_ms(scanned.where(F.col("event_type") == VIEW), "event_time", size_ms, slide_ms)
     counted = (
-        views.where(F.col("prior_max").isNull() | (F.col("prior_max") < F.col("window_start") + F.lit(size_ms)))
+        views.where(F.col("prior_max").isNull() | (F.col("prior_max") < window_end_ms("window_start", size_ms)))
         .groupBy("product_id", "window_start")
         .agg(F.count(F.lit(1)).alias("views"))
     )
-    window_end = F.col("window_start") + F.lit(size_ms)
+    window_end = window_end_ms("window_start", size_ms)
     return counted.select(
         "product_id",
         "window_start",
@@ -72,7 +72,7 @@ def late_view_windows(parsed: DataFrame, *, size_ms: int = 3000, slide_ms: int =
     accepted = parsed.where(F.col("reason").isNull()).select("line_no", "product_id", "event_type", "event_time")
     scanned = prior_maximum(accepted, "line_no", "event_time", "prior_max", bucket_width=bucket_width)
     views = explode_sliding_ms(scanned.where(F.col("event_type") == VIEW), "event_time", size_ms, slide_ms)
-    return views.where(F.col("prior_max") >= F.col("window_start") + F.lit(size_ms)).select(
+    return views.where(F.col("prior_max") >= window_end_ms("window_start", size_ms)).select(
         "line_no", "product_id", "event_time", "window_start", "prior_max"
     )
 
@@ -392,8 +392,7 @@ FROM product_views GROUP BY 1, 2
 def epoch_rollup(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """View totals per hour of event time formatted ``yyyyMMdd HH`` in ``tz``."""
     views = product_views(spark, root).where(F.col("event_time").isNotNull()).select("event_time", "product_id")
-    local = F.from_utc_timestamp(F.timestamp_millis("event_time"), tz)
-    return views.groupBy(F.date_format(local, "yyyyMMdd HH").alias("hour_text")).agg(
+    return views.groupBy(format_ms("event_time", "yyyyMMdd HH", tz).alias("hour_text")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("product_id").alias("products")
     )
 

@@ -241,21 +241,19 @@ def occurrence_numbers(df: DataFrame, key: str, seq: str, clock: str, ttl_hours:
     key's last row: 1 when the key is new or returns after the gap, else the
     previous number + 1.
 
-    Three skew-safe steps: the previous row's clock, an epoch number that
-    grows at each reset together with a row number, and the row number at the
-    epoch's start (an aggregate per epoch).
+    Three skew-safe scans: the previous row's clock, the row number, and the
+    row number of the last reset, carried on as a running maximum.
     """
     keyed = df.where(F.col(key).isNotNull())
     with_prev = ordered_scan(keyed, [key], [seq], {"__prev": previous_value([seq], [clock])}, exclusive=True)
     prev_clock = F.col(f"__prev.{clock}")
     reset = prev_clock.isNull() | (prev_clock <= F.col(clock) - F.expr(f"INTERVAL {ttl_hours} HOURS"))
     flagged = with_prev.select("*", reset.cast("long").alias("__reset")).drop("__prev")
-    numbered = ordered_scan(
-        flagged, [key], [seq], {"__epoch": Agg("sum", F.col("__reset")), "__rownum": Agg("count", F.lit(1))}
+    numbered = ordered_scan(flagged, [key], [seq], {"__rownum": Agg("count", F.lit(1))})
+    started = ordered_scan(
+        numbered, [key], [seq], {"__start": Agg("max", F.when(F.col("__reset") == 1, F.col("__rownum")))}
     )
-    starts = numbered.groupBy(key, "__epoch").agg(F.min("__rownum").alias("__start"))
-    joined = numbered.join(starts, [key, "__epoch"])
-    return joined.select(*df.columns, (F.col("__rownum") - F.col("__start") + 1).alias("occurrence"))
+    return started.select(*df.columns, (F.col("__rownum") - F.col("__start") + 1).alias("occurrence"))
 
 
 def ttl_occurrence_count(spark: SparkSession, root: str, ttl_hours: int = 24) -> DataFrame:

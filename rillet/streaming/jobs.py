@@ -115,10 +115,12 @@ def view_report_stream(lines: DataFrame, *, size: str = "3 seconds", slide: str
 
 # ---------------------------------------------------------------- message-bus consumer
 
-def decoded_stream(records: DataFrame, dedupe_window: str = "10 minutes") -> DataFrame:
-    """Decode consumed records; records read twice within ``dedupe_window`` count once."""
-    unique = records.withWatermark("timestamp", dedupe_window).dropDuplicatesWithinWatermark(list(RECORD_ID))
-    return decode_records(unique)
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Decode consumed records; a record read twice counts once, however late or old it is.
+
+    The state holds the topic, partition and offset of every record read.
+    """
+    return decode_records(records.dropDuplicates(list(RECORD_ID)))
 
 
 def consume_to_files(records: DataFrame, sink: str, checkpoint: str, trigger_seconds: int = 5):

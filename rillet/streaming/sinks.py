@@ -98,10 +98,11 @@ def versioned_merge(stream: DataFrame, path: str, checkpoint: str, schema: str,
     return writer.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish; stop it and fail on timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; with a time limit, stop it and fail beyond that."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
