@@ -146,41 +146,42 @@ def similar(pairs: DataFrame, lists: DataFrame) -> DataFrame:
 def pairs_across(buckets: DataFrame) -> DataFrame:
     """Pairs within a bucket that belong to different groups and agree in enough bins.
 
-    ``buckets`` has ``bucket``, ``id``, ``grp`` and ``bins``.  A task gets
-    whole buckets, sorted; of each it keeps the bins alone and compares them
-    in blocks, so only pairs that promise to align leave it.
+    ``buckets`` has ``bucket``, ``k`` (the number of the sketch that made it),
+    ``id``, ``grp``, ``bins`` and ``sketches``.  A task gets whole buckets,
+    sorted, and compares their rows in blocks, so only pairs that promise to
+    align leave it, each from the first bucket that both are in.
     """
 
-    def compare(ids: np.ndarray, groups: np.ndarray, lows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        columns = np.ascontiguousarray(lows.T)
-        for first in range(0, len(ids) - 1, 64):
-            rows = slice(first, first + 64)
-            shared = np.zeros((len(ids[rows]), len(ids) - first), np.uint16)
-            empty = shared.copy()
-            for column in columns:
-                equal = column[rows, None] == column[None, first:]
-                shared += equal
-                empty += equal & (column[None, first:] == 0)
+    def compare(k: int, ids: np.ndarray, groups: np.ndarray, bins: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        step = max(1, (4 << 20) // bins.size)
+        for first in range(0, len(ids) - 1, step):
+            rows = slice(first, first + step)
+            equal = bins[rows, None] == bins[None, first:]
+            shared = np.count_nonzero(equal, axis=2)
+            empty = np.count_nonzero(equal & (bins[None, first:] == 0), axis=2)
             x, y = np.nonzero((shared - empty >= LIKELY * (BINS - empty)) & (groups[rows, None] != groups[None, first:]))
-            yield ids[rows][x[x < y]], ids[first:][y[x < y]]
+            x, y = x[x < y] + first, y[x < y] + first
+            new = ~(sketches[x, :k] == sketches[y, :k]).any(axis=1)
+            yield ids[x[new]], ids[y[new]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list = []
 
         def pairs(parts: list) -> Iterator[pa.RecordBatch]:
-            bucket, ids, groups, lows = (np.concatenate([p[k] for p in parts]) for k in range(4))
+            bucket, k, *columns = (np.concatenate(x) for x in zip(*parts))
             cuts = np.flatnonzero(np.diff(bucket)) + 1
             for a, b in zip([0, *cuts], [*cuts, len(bucket)]):
                 if b - a > 1:
-                    for x, y in compare(ids[a:b], groups[a:b], lows[a:b]):
+                    for x, y in compare(int(k[a]), *(c[a:b] for c in columns)):
                         if len(x):
                             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(3)]
-            columns.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, BINS))
+            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(4)]
+            columns.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, BINS))
+            columns.append(batch.column(5).flatten().to_numpy().reshape(-1, SKETCHES))
             # The last bucket may go on in the next batch.
             cut = int(np.searchsorted(columns[0], columns[0][-1]))
             if cut:
@@ -191,7 +192,8 @@ def pairs_across(buckets: DataFrame) -> DataFrame:
             yield from pairs(rest)
 
     kind = buckets.schema["id"].dataType.simpleString()
-    return buckets.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(search, f"a {kind}, b {kind}").distinct()
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return buckets.repartition(parts, "bucket").sortWithinPartitions("bucket", "id").mapInArrow(search, f"a {kind}, b {kind}").distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,19 +217,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     prints = stored(sketched(docs), "sketches")
     first = prints.where("id IS NOT NULL").groupBy("same", "words").agg(F.min("id").alias("id"))
     single = prints.join(first, ["same", "words", "id"], "left_semi").select("id", "sketches", "bins").dropDuplicates(["id"])
-    buckets = single.select("id", F.posexplode("sketches").alias("k", "value")).select(F.xxhash64("k", "value").alias("bucket"), "id")
+    buckets = single.select("id", F.posexplode("sketches").alias("k", "value")).select(F.xxhash64("k", "value").alias("bucket"), "k", "id")
     hubs = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"].alias("hub")).where("n > 1")
-    met = stored(buckets.join(hubs, "bucket").select("bucket", "id", "hub"), "buckets")
+    met = stored(buckets.join(hubs, "bucket").select("bucket", "k", "id", "hub"), "buckets")
     lists = stored(listed(docs.join(met.select("id").distinct(), "id", "left_semi")).dropDuplicates(["id"]), "shingles")
     to_hub = met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     links = stored(similar(to_hub, lists), "links")
     groups = stored(components(links), "groups")
     members = (
         met.join(groups, met["id"] == groups["node"], "left")
-        .select("bucket", "id", F.coalesce("component", "id").alias("grp"))
+        .select("bucket", "k", "id", F.coalesce("component", "id").alias("grp"))
     )
     mixed_up = members.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high").select("bucket")
-    open_rows = members.join(mixed_up, "bucket", "left_semi").join(single, "id").select("bucket", "id", "grp", "bins")
+    open_rows = members.join(mixed_up, "bucket", "left_semi").join(single, "id").select("bucket", "k", "id", "grp", "bins", "sketches")
     more = similar(pairs_across(open_rows).join(to_hub, ["a", "b"], "left_anti"), lists)
     groups = stored(components(links.union(more)), "groups")
     own = prints.join(first.withColumnRenamed("id", "first"), ["same", "words"]).where("id IS NOT NULL").select("id", "first")
