@@ -22,6 +22,8 @@ from rillet.sources.tables import read_table
 
 #: Bytes from which a string that occurs elsewhere is removed.
 LENGTH = 400
+#: An anchor is chosen by this share of a string's length: a longer one gives fewer false finds, a shorter one fewer anchors.
+SHARE = 3
 #: Suffixes that are compared at once; more if one anchor has more.
 CHUNK = 20_000
 LARGEST = np.uint64(np.iinfo(np.uint64).max)
@@ -38,12 +40,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose half-length string has the smallest hash of all in some string of ``length``, and those hashes.
+    """Places where a third of ``length`` has the smallest hash of all in some string of ``length``, and those hashes.
 
     Equal strings have their anchors at equal places.  No string reaches into
     the next text.
     """
-    gram = length // 2
+    gram = length // SHARE
     windows = length - gram + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -146,11 +148,11 @@ def merged(runs: list[Run]) -> Iterator[tuple[int, int, bytes]]:
 def repeated_starts(common: np.ndarray, rows: np.ndarray, after: np.ndarray, before: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor, how far ahead of it the first and the last repeated string of ``length`` start; (-1, -1): none.
 
-    ``rows`` holds, in order, ``length`` bytes from the anchor on and half as
-    many going back from it; ``common`` what each row shares with the one
+    ``rows`` holds, in order, ``length`` bytes from the anchor on and then those
+    before it, going back; ``common`` what each row shares with the one
     before; ``after`` and ``before`` how many of those bytes the text has.
     """
-    gram = length // 2
+    gram = length // SHARE
     far = length - gram
     first, last = np.full(len(rows), -1), np.full(len(rows), -1)
     # Rows whose anchor string stands alone can't repeat; equal neighbours settle each other but stay as partners.
@@ -190,7 +192,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     around them, and spans go back to their texts.  An anchor's rows meet in one
     task, which holds them, but no text.
     """
-    gram = length // 2
+    gram = length // SHARE
     far = length - gram
     width = length + far
     spark = docs.sparkSession

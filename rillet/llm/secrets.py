@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import ship_package, text_pieces
+from rillet.llm.common import ship_package, stored, text_pieces
 from rillet.sources.tables import read_table
 
 #: A value after a name for it; the name in either case.
@@ -192,7 +192,7 @@ def learned(docs: DataFrame, id_col: str, text_col: str) -> tuple[list[Automaton
     for name in NAMES:
         named = named | F.contains(low, F.lit(name.decode()))
     take = lambda some: rows.where(some).orderBy(F.xxhash64("id"), "id").limit(TRAIN_DOCS).select("text")
-    sample = take(named).union(take(~named)).mapInArrow(values, "kind int, format binary")
+    sample = stored(take(named).union(take(~named)).mapInArrow(values, "kind int, format binary"), "secret-formats")
     kept = [
         [r[0] for r in sample.where(F.col("kind") == k).orderBy(F.xxhash64("format"), "format").limit(TRAIN_VALUES).select("format").collect()]
         for k in (0, 1, 2, len(KINDS))
