@@ -60,15 +60,14 @@ def test_changelogs_apply_back_to_the_aggregate(spark):
 
 
 def test_running_sum_scores(spark):
-    rows = [(1, "张三", 100), (2, "李四", 80), (3, "张三", 80), (4, "李四", 95), (5, "张三", 90), (6, "李四", 100)]
+    rows = [(1, "Ines", 7), (2, "Odd", 3), (3, "Odd", 4), (4, "Ines", 1), (5, "Odd", 10), (6, "Ines", -2)]
     df = spark.createDataFrame(rows, "seq long, name string, score long")
     got = ordered_scan(df, ["name"], ["seq"], {"running": Agg("sum", F.col("score"))}, bucket_width=2)
-    assert [r.running for r in got.orderBy("seq").collect()] == [100, 80, 180, 175, 270, 275]
+    assert [r.running for r in got.orderBy("seq").collect()] == [7, 3, 7, 8, 17, 6]
 
 
-STUDENTS = [("张三", 3, 31, 1.0), ("李四", 4, 43, 2.0), ("李四", 4, 41, 3.0), ("张三", 3, 32, 4.0), ("王五", 5, 67, 5.0),
-            ("赵六", 6, 21, 6.0), ("林一", 1, 12, 7.0), ("赵六", 6, 61, 8.0), ("黄八", 8, 81, 9.0), ("李九", 9, 91, 10.0),
-            ("林一", 1, 11, 11.0), ("范二", 2, 21, 12.0), ("李四", 4, 41, 13.0)]
+STUDENTS = [("Ines", 1, 20, 51.5), ("Odd", 2, 22, 70.0), ("Ines", 1, 21, 52.0), ("Ruth", 3, 25, 60.5), ("Odd", 2, 23, 71.0),
+            ("Ines", 1, 22, 50.0), ("Kai", 4, 30, 80.0)]
 
 
 def students(spark):
@@ -81,8 +80,8 @@ def test_fold_trail(spark):
     item = F.concat(F.col("name"), F.lit(":"), weight_text(F.col("weight")))
     scanned = ordered_scan(df, ["name"], ["seq"], {"items": Agg("concat", item, TRAIL_SEP)}, bucket_width=4)
     trail = {r.seq: r.name + TRAIL_HEAD + r["items"] for r in scanned.collect()}
-    assert trail[3] == "李四 体重: -> 李四:2.0 -> 李四:3.0"
-    assert trail[13] == "李四 体重: -> 李四:2.0 -> 李四:3.0 -> 李四:13.0"
+    assert trail[3] == "Ines 体重: -> Ines:51.5 -> Ines:52.0"
+    assert trail[6] == "Ines 体重: -> Ines:51.5 -> Ines:52.0 -> Ines:50.0"
 
 
 def test_alert_timer_rules(spark):
