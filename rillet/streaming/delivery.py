@@ -1,9 +1,9 @@
 """Streaming delivery to external systems, one micro-batch at a time.
 
-* ``key_value_stream``: each batch's records reduced to the last value per key
-  (by timestamp, partition, offset), then set in the store with one client per
-  task.  Batches arrive in order, so the store ends with every key's last
-  write; a replayed batch sets the same values again.
+* ``key_value_stream``: the last value of each key (by timestamp, partition,
+  offset) is kept as the stream's state.  Each batch sets the keys it touched
+  to that value, with one client per task, so an older write that arrives late
+  changes nothing; a replayed batch sets the same values again.
 * ``alert_delivery_stream``: each batch of alert rows posted as chat messages
   with idempotency keys, so a receiver can drop the repeats a retried batch
   sends.
@@ -21,8 +21,9 @@ from rillet.plans.messages import KEYED_JSON_TOPIC, last_writes
 from rillet.sources.delivery import AlertTransport, KeyValueClient, write_key_values
 
 
-def _start(stream: DataFrame, each, checkpoint: str, available_now: bool, trigger_seconds: int | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, each, checkpoint: str, available_now: bool, trigger_seconds: int | None,
+           mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
@@ -33,12 +34,15 @@ def _start(stream: DataFrame, each, checkpoint: str, available_now: bool, trigge
 def key_value_stream(records: DataFrame, client_factory: Callable[[], KeyValueClient], checkpoint: str, *,
                      topic: str = KEYED_JSON_TOPIC, available_now: bool = False,
                      trigger_seconds: int | None = None) -> StreamingQuery:
-    """Start writing the topic's keyed records to a key-value store, last write wins."""
+    """Start writing the topic's keyed records to a key-value store, last write wins.
+
+    The state holds one value per key, as the store does.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_key_values(last_writes(batch, topic), client_factory)
+        write_key_values(batch, client_factory)
 
-    return _start(records, each, checkpoint, available_now, trigger_seconds)
+    return _start(last_writes(records, topic), each, checkpoint, available_now, trigger_seconds, mode="update")
 
 
 def alert_delivery_stream(alerts: DataFrame, transport_factory: Callable[[], AlertTransport], endpoint: str,

@@ -323,6 +323,29 @@ def test_key_value_stream_ends_with_last_writes(spark, data_dir):
     assert TimedStore.content(d + "/store") == {r.key: r.value for r in messages.kv_last_write_sink(spark, root).collect()}
 
 
+def test_older_write_in_a_later_batch_changes_nothing(spark):
+    import os
+    from datetime import datetime
+
+    from rillet.plans.messages import KEYED_JSON_TOPIC
+    from rillet.streaming.delivery import key_value_stream
+    from rillet.streaming.jobs import KAFKA_RECORD_SCHEMA
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(d + "/store")
+
+    def arrive(*writes):
+        rows = [{"key": k.encode(), "value": v.encode(), "topic": KEYED_JSON_TOPIC, "partition": 0, "offset": offset,
+                 "timestamp": datetime(2026, 3, 1, hour), "timestampType": 0} for k, v, hour, offset in writes]
+        spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(d + "/in")
+        stream = spark.readStream.schema(KAFKA_RECORD_SCHEMA).parquet(d + "/in")
+        run_to_end(key_value_stream(stream, lambda: TimedStore(d + "/store"), d + "/ck", available_now=True), 300)
+        return TimedStore.content(d + "/store")
+
+    assert arrive(("a", "new", 9, 5), ("b", "first", 2, 1)) == {"a": "new", "b": "first"}
+    # The stream restarts here; "a" then gets a write that is older than the stored one.
+    assert arrive(("a", "old", 3, 2), ("b", "second", 4, 3)) == {"a": "new", "b": "second"}
+
+
 def test_alert_delivery_stream_posts_every_alert(spark, data_dir):
     import json
     import os
