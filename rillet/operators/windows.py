@@ -61,8 +61,14 @@ def window_end_ms(start: Column | str, size: int) -> Column:
 TIMESTAMP_MS = 9_223_372_036_854_775
 
 
+def utc_date(moment: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(moment)) / 86_400).cast("int"))
+
+
 def format_ms(ms: Column | str, fmt: str = "yyyyMMdd HH:mm:ss", tz: str = "UTC") -> Column:
     """Format epoch milliseconds in time zone ``tz``, whatever the session's; null beyond the range of timestamps."""
     ms = _col(ms)
-    local = F.convert_timezone(None, F.lit(tz), ms_to_timestamp(ms))
-    return F.when(ms.between(-TIMESTAMP_MS // 2, TIMESTAMP_MS // 2), F.date_format(local, fmt))
+    # date_format knows only the session's zone, in which some local times don't exist; CSV text takes any.
+    text = F.to_csv(F.struct(ms_to_timestamp(ms)), {"timestampFormat": fmt, "timeZone": tz})
+    return F.when(ms.between(-TIMESTAMP_MS // 2, TIMESTAMP_MS // 2), text)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.parsing import parse_exact_arity
 from rillet.operators.timers import consecutive_failure_alerts
+from rillet.operators.windows import utc_date
 from rillet.sources.delivery import AlertTransport, alert_payloads, deliver_alerts
 from rillet.sources.tables import read_table
 
@@ -93,7 +94,7 @@ FROM alerts
 def host_alert_daily_digest(spark: SparkSession, root: str) -> DataFrame:
     """Failure alerts per host and UTC day of the alert."""
     alerts = host_failure_alerts(spark, root)
-    return alerts.groupBy("host", F.to_date("alert_at").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
+    return alerts.groupBy("host", utc_date("alert_at").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
 
 
 HOST_ALERT_DAILY_DIGEST_SQL = "WITH " + _ALERTS_SQL + """

@@ -17,7 +17,7 @@ from rillet.operators.lateness import ALLOWED_LATE, ON_TIME, TOO_LATE, lateness_
 from rillet.operators.ordered import Agg, ordered_scan
 from rillet.operators.routing import tag_all
 from rillet.operators.timers import inactivity_reports, periodic_totals
-from rillet.operators.windows import window_start_ms
+from rillet.operators.windows import utc_date, window_start_ms
 from rillet.sources.tables import read_table
 
 WINDOW_MS = 10_000
@@ -60,7 +60,7 @@ def merge_average_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
 
 def mergeable_average(spark: SparkSession, root: str) -> DataFrame:
     """Average value per key with its sum and count, merged from per-day parts."""
-    rows = keyed_values(spark, root).select("key", "value", F.to_date("arrived_at").alias("day"))
+    rows = keyed_values(spark, root).select("key", "value", utc_date("arrived_at").alias("day"))
     return merge_average_parts(average_parts(rows, ["key", "day"], "value"), ["key"])
 
 

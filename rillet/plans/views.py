@@ -16,7 +16,7 @@ from rillet.operators.lateness import lateness_class, with_watermark
 from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, ordered_scan, previous_value, prior_maximum
 from rillet.operators.parsing import parse_view_lines
 from rillet.operators.routing import tag_all, tag_first
-from rillet.operators.windows import explode_sliding_ms, format_ms, window_start_ms, window_end_ms
+from rillet.operators.windows import explode_sliding_ms, format_ms, utc_date, window_start_ms, window_end_ms
 from rillet.sources.tables import read_table
 
 VIEW = 1
@@ -280,7 +280,7 @@ def view_lateness_classes(spark: SparkSession, root: str, size_ms: int = 10_000,
     views = product_views(spark, root).where(F.col("event_time").isNotNull()).select("seq", "event_time")
     marked = with_watermark(views, "seq", "event_time")
     classed = marked.select(
-        F.to_date(F.timestamp_millis("event_time")).alias("day"),
+        utc_date(F.timestamp_millis("event_time")).alias("day"),
         lateness_class(F.col("event_time"), F.col("wm"), size_ms, lateness_ms).alias("class"),
     )
     return classed.groupBy("day", "class").agg(F.count(F.lit(1)).alias("rows"))
@@ -306,7 +306,7 @@ SELECT day, class, count(*)::BIGINT AS rows FROM c GROUP BY day, class
 
 def _dated_views(spark: SparkSession, root: str) -> DataFrame:
     views = product_views(spark, root).where(F.col("event_time").isNotNull()).select("event_type", "event_time")
-    return views.select("event_type", F.to_date(F.timestamp_millis("event_time")).alias("date"))
+    return views.select("event_type", utc_date(F.timestamp_millis("event_time")).alias("date"))
 
 
 def _totals(df: DataFrame, *keys: str) -> DataFrame:
@@ -377,7 +377,7 @@ def quarter_hour_rollup(spark: SparkSession, root: str) -> DataFrame:
     views = product_views(spark, root).select("arrived_at")
     counted = views.groupBy(F.window("arrived_at", "15 minutes").alias("w")).agg(F.count(F.lit(1)).alias("events"))
     return counted.select(
-        F.col("w.start").alias("window_start"), F.date_format("w.end", "HH:mm").alias("label"), "events"
+        F.col("w.start").alias("window_start"), format_ms(F.unix_millis("w.end"), "HH:mm").alias("label"), "events"
     )
 
 
@@ -409,7 +409,7 @@ FROM product_views WHERE event_time IS NOT NULL GROUP BY 1
 def sketch_distinct_users(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Distinct users per product from HyperLogLog sketches kept per day and unioned."""
     views = product_views(spark, root).select(
-        "product_id", "user_name", F.to_date("arrived_at").alias("day")
+        "product_id", "user_name", utc_date("arrived_at").alias("day")
     )
     daily = hll_sketches(views, ["product_id", "day"], "user_name", lg_k)
     whole = hll_union(daily, ["product_id"])
@@ -439,7 +439,7 @@ FROM product_views WHERE event_time IS NOT NULL AND user_name IS NOT NULL GROUP
 def adaptive_distinct_users(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Distinct users per product and day: exact while small, a Theta sketch when large."""
     views = product_views(spark, root).where(F.col("event_time").isNotNull())
-    keyed = views.select("product_id", "user_name", F.to_date(F.timestamp_millis("event_time")).alias("day"))
+    keyed = views.select("product_id", "user_name", utc_date(F.timestamp_millis("event_time")).alias("day"))
     return theta_distinct(keyed, ["product_id", "day"], "user_name", rsd)
 
 

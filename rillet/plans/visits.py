@@ -17,6 +17,7 @@ from rillet.operators.changelog import (
     upsert_changes,
 )
 from rillet.operators.ordered import Agg, ordered_scan, previous_value
+from rillet.operators.windows import utc_date
 from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
@@ -143,7 +144,7 @@ def daily_lowest_snapshots(df: DataFrame, n: int = LOWEST_LIMIT) -> DataFrame:
     ``row_number <= n`` filter, which Spark turns into a per-partition group
     limit before the shuffle, so only ``n`` rows per day and map task move.
     """
-    dated = df.select("user", "url", F.to_date("visit_time").alias("day"))
+    dated = df.select("user", "url", utc_date("visit_time").alias("day"))
     span = dated.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")).first()
     if span is None or span["first_day"] is None:
         return df.sparkSession.createDataFrame([], "day date, user string, cnt bigint")
@@ -317,7 +318,7 @@ def user_day_spine(spark: SparkSession, root: str, unit: str = "day", step: int
     at or before it.  Rows per user are bounded by the days spanned, so the
     per-user window never grows with traffic.
     """
-    dated = visits(spark, root).where(F.col("user").isNotNull()).select("user", F.to_date("visit_time").alias("day"))
+    dated = visits(spark, root).where(F.col("user").isNotNull()).select("user", utc_date("visit_time").alias("day"))
     per_day = dated.groupBy("user", "day").agg(F.count(F.lit(1)).alias("n"))
     ranges = per_day.groupBy("user").agg(F.min("day").alias("begin"), F.max("day").alias("end"))
     series = ranges.select("user", F.explode(series_dates("begin", "end", unit, step)).alias("day"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from rillet.operators.parsing import parse_view_lines
+from rillet.operators.windows import format_ms
 from rillet.plans.views import VIEW, merge_view_counts, view_counts
 from rillet.session import scratch_path
 from rillet.sources.kafka import RECORD_ID, decode_records
@@ -108,7 +109,7 @@ def view_report_stream(lines: DataFrame, *, size: str = "3 seconds", slide: str
         "product_id",
         F.unix_millis("w.start").alias("window_start"),
         F.unix_millis("w.end").alias("window_end"),
-        F.date_format("w.end", "yyyyMMdd HH:mm:ss").alias("window_end_text"),
+        format_ms(F.unix_millis("w.end")).alias("window_end_text"),
         "views",
     )
 

@@ -13,6 +13,7 @@ from rillet.operators.distinct import theta_distinct, theta_lg_k
 from rillet.operators.enrich import async_lookup
 from rillet.operators.parsing import parse_student_json, parse_view_lines
 from rillet.operators.windows import format_ms
+from rillet.plans import hosts, views, visits
 from rillet.plans.views import late_view_windows, sliding_view_report
 from rillet.session import scratch_path
 from rillet.sources.files import read_csv, write_csv
@@ -84,6 +85,22 @@ def test_times_are_formatted_alike_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+@pytest.mark.parametrize("job", [
+    views.month_rollup, views.week_rollup, views.anchor_rollup, views.quarter_hour_rollup, views.epoch_rollup,
+    visits.user_day_spine, hosts.host_alert_daily_digest, hosts.shifted_day_rollup,
+])
+def test_days_and_hours_are_alike_in_any_session_zone(spark, odd_root, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    found = []
+    try:
+        for zone in ("UTC", "Asia/Shanghai", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append(sorted(map(str, job(spark, odd_root).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_consumer_keeps_old_records_of_later_batches(spark):
     root = scratch_path(spark, "consumer")
     source, sink, checkpoint = f"{root}/in", f"{root}/out", f"{root}/checkpoint"
