@@ -1,7 +1,7 @@
-"""Distinct counting: exact bitmaps, HyperLogLog and Theta sketches, Bloom filters.
+"""Distinct counting: exact id sets, HyperLogLog and Theta sketches, Bloom filters.
 
 All counters are mergeable: partial results of disjoint inputs combine by set
-union (bitmap OR, sketch union), never by adding counts.
+union (of ids or of sketches), never by adding counts.
 """
 
 from __future__ import annotations
@@ -15,27 +15,19 @@ from pyspark.sql import functions as F
 from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, Agg, ordered_scan
 
 
-def bitmap_parts(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Exact mergeable id sets: one bitmap per (keys, id bucket).
+def id_parts(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Exact mergeable id sets: each id once per ``keys``.
 
-    ``bitmap_construct_agg`` aggregates partially on the map side, so a hot
-    key costs one bitmap per bucket per task, not one row per id.  Null ids
-    are skipped but keep their key, with an empty bitmap, so every key
-    appears in the counts.
+    Repeats go on the map side already, and an id takes one row wherever it
+    lies in the 64-bit range.  A null id is kept, so that a key with no other
+    still appears in the counts.
     """
-    return df.groupBy(*keys, F.bitmap_bucket_number(id_col).alias("id_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(id_col)).alias("bitmap")
-    )
-
-
-def merge_bitmap_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Union bitmaps of disjoint inputs (OR per id bucket)."""
-    return parts.groupBy(*keys, "id_bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return df.select(*keys, id_col).distinct()
 
 
-def bitmap_distinct(parts: DataFrame, keys: Sequence[str], out: str = "distinct_ids") -> DataFrame:
-    """Exact distinct count from bitmap parts."""
-    return parts.groupBy(*keys).agg(F.sum(F.bitmap_count("bitmap")).cast("long").alias(out))
+def distinct_ids(parts: DataFrame, keys: Sequence[str], id_col: str, out: str = "distinct_ids") -> DataFrame:
+    """Exact distinct count per ``keys`` over the union of id sets, whichever parts they come from."""
+    return id_parts(parts, keys, id_col).groupBy(*keys).agg(F.count(id_col).alias(out))
 
 
 def hll_sketches(df: DataFrame, keys: Sequence[Column | str], value: str, lg_k: int = 14) -> DataFrame:

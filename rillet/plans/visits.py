@@ -139,10 +139,11 @@ def daily_lowest_snapshots(df: DataFrame, n: int = LOWEST_LIMIT) -> DataFrame:
     """S(d): the lowest-count users over visits up to the end of each UTC day d.
 
     Per user, daily counts become cumulative counts that hold from their day
-    until the user's next active day; each (user, count) is expanded over the
-    days it holds, and the ``n`` smallest per day are kept with a
-    ``row_number <= n`` filter, which Spark turns into a per-partition group
-    limit before the shuffle, so only ``n`` rows per day and map task move.
+    until the user's next active day.  Of all counts that hold over the same
+    days only the ``n`` smallest can be among a day's ``n`` smallest, so only
+    these are expanded into days.  Both ``row_number <= n`` filters become
+    group limits before their shuffle, so only ``n`` rows per group and map
+    task move.
     """
     dated = df.select("user", "url", utc_date("visit_time").alias("day"))
     span = dated.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")).first()
@@ -157,9 +158,14 @@ def daily_lowest_snapshots(df: DataFrame, n: int = LOWEST_LIMIT) -> DataFrame:
         F.lead("day").over(per_user).alias("next_day"),
     )
     until = F.coalesce(F.date_sub("next_day", 1), F.lit(span["last_day"]))
-    held = cumulative.select("user", "cnt", F.explode(F.sequence(F.col("day"), until)).alias("day"))
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("cnt").asc(), F.col("user").asc_nulls_first()))
-    return held.select("day", "user", "cnt", rank.alias("__rank")).where(F.col("__rank") <= n).drop("__rank")
+    held = cumulative.select("user", "cnt", F.col("day").alias("since"), until.alias("until"))
+
+    def lowest(rows: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.col("cnt").asc(), F.col("user").asc_nulls_first()))
+        return rows.withColumn("__rank", rank).where(F.col("__rank") <= n).drop("__rank")
+
+    days = F.explode(F.sequence("since", "until")).alias("day")
+    return lowest(lowest(held, "since", "until").select(days, "user", "cnt"), "day")
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:

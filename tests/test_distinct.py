@@ -6,10 +6,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from rillet.operators.distinct import (
-    bitmap_distinct,
-    bitmap_parts,
     bloom_geometry,
-    merge_bitmap_parts,
+    distinct_ids,
+    id_parts,
     running_bloom_distinct,
 )
 from rillet.plans import students, views
@@ -47,13 +46,12 @@ def test_adaptive_is_exact_for_small_groups(spark, data_dir):
         assert r.users_est == r.n if r.n < 16384 else _within(r.users_est, r.n)
 
 
-def test_bitmap_merge_is_union(spark):
+def test_id_sets_merge_by_union(spark):
     ids = [0, -1, 9223372036854775807, -9223372036854775808, 5, 5, 40000, None]
     df = spark.createDataFrame([("k", i, i is not None and (i or 0) % 2 == 0) for i in ids],
                                "k string, id long, part boolean")
-    parts = bitmap_parts(df, ["k", "part"], "id")
-    merged = merge_bitmap_parts(parts.drop("part"), ["k"])
-    assert bitmap_distinct(merged, ["k"]).first().distinct_ids == 6
+    parts = id_parts(df, ["k", "part"], "id")
+    assert distinct_ids(parts, ["k"], "id").first().distinct_ids == 6
 
 
 def test_exact_distinct_ids_counts_extremes(spark, small_root):

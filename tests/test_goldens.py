@@ -4,6 +4,8 @@ daily snapshots."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from rillet.operators.changelog import (
@@ -127,3 +129,20 @@ def test_daily_snapshot_changes_apply_to_each_day(spark):
     assert by_day["2026-03-01"] == {("a", 1), ("b", 1)}
     assert by_day["2026-03-02"] == {("b", 1), ("a", 2)}
     assert by_day["2026-03-04"] == {("c", 0), ("b", 1)}
+
+
+def test_daily_snapshots_expand_only_the_lowest_counts(spark):
+    # 40 users with ties; many counts hold over the same days.
+    rows = [(f"u{u:02d}", "/x" if (u + d) % 7 else None, d) for u in range(40) for d in range(1, 9) if (u * d) % 5 < 2]
+    df = spark.createDataFrame(rows, "user string, url string, d int").select(
+        "user", "url", F.timestamp_seconds(F.col("d") * 86400).alias("visit_time"))
+    want = set()
+    for day in range(1, 9):
+        counts = {}
+        for user, url, d in rows:
+            if d <= day:
+                counts[user] = counts.get(user, 0) + (url is not None)
+        want |= {(day, user, n) for n, user in sorted((n, user) for user, n in counts.items())[:3]}
+    got = daily_lowest_snapshots(df, 3)
+    assert {((r.day - date(1970, 1, 1)).days, r.user, r.cnt) for r in got.collect()} == want
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit") == 2
