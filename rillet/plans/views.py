@@ -34,16 +34,19 @@ def view_line_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_view_report(parsed: DataFrame, *, size_ms: int = 3000, slide_ms: int = 2000,
-                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                        bucket_width: int = DEFAULT_BUCKET_WIDTH, earlier_max: int | None = None) -> DataFrame:
     """Views per product in sliding event-time windows under an ascending watermark.
 
     The watermark at a line is the greatest event time of earlier accepted
     lines (any product or type); a window has fired, and a row no longer counts
     toward it, once that maximum reached the window's end.  No lateness is
     allowed, and every window still open at the end of input is flushed.
+    ``earlier_max`` is the greatest event time of lines before this input.
     """
     accepted = parsed.where(F.col("reason").isNull()).select("line_no", "product_id", "event_type", "event_time")
     scanned = prior_maximum(accepted, "line_no", "event_time", "prior_max", bucket_width=bucket_width)
+    if earlier_max is not None:
+        scanned = scanned.withColumn("prior_max", F.greatest("prior_max", F.lit(earlier_max).cast("long")))
     views = explode_sliding_ms(scanned.where(F.col("event_type") == VIEW), "event_time", size_ms, slide_ms)
     counted = (
         views.where(F.col("prior_max").isNull() | (F.col("prior_max") < window_end_ms("window_start", size_ms)))

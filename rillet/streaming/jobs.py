@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from rillet.operators.parsing import parse_view_lines
-from rillet.operators.windows import format_ms
-from rillet.plans.views import VIEW, merge_view_counts, view_counts
+from rillet.plans.views import merge_view_counts, view_counts
 from rillet.session import scratch_path
 from rillet.sources.kafka import RECORD_ID, decode_records
 from rillet.sources.tables import table_path
@@ -25,7 +23,6 @@ PRODUCT_VIEWS_SCHEMA = (
     "seq BIGINT, product_id STRING, user_name STRING, event_type INT, event_time BIGINT, arrived_at TIMESTAMP"
 )
 VIEW_COUNTS_SCHEMA = "product_id STRING, views BIGINT, last_seq BIGINT"
-VIEW_LINE_SCHEMA = "line STRING"
 KAFKA_RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
 )
@@ -79,41 +76,6 @@ def merge_view_count_batches(spark: SparkSession, source: str, table: str, check
     return read_latest(spark, table, VIEW_COUNTS_SCHEMA)
 
 
-# ---------------------------------------------------------------- view report on a text stream
-
-def view_report_stream(lines: DataFrame, *, size: str = "3 seconds", slide: str = "2 seconds",
-                       delay: str = "1 millisecond") -> DataFrame:
-    """Sliding-window view counts on a stream of raw view lines.
-
-    Rows failing the parse are dropped here; route them to a quarantine with
-    ``parse_view_lines`` on the same stream.  The watermark trails the greatest
-    event time of earlier micro-batches by ``delay``; windows are emitted in
-    append mode once it passes their end.  Spark does not flush open windows
-    when a bounded input ends: a replay should end with a line whose time lies
-    beyond the last window (and whose type counts nowhere).
-    """
-    parsed = parse_view_lines(lines.select(F.col("value").alias("line")) if "value" in lines.columns else lines)
-    views = parsed.where(F.col("reason").isNull()).select(
-        "product_id", "event_type", F.timestamp_millis("event_time").alias("event_ts")
-    )
-    # Views are counted with count_if and empty windows dropped afterwards: a
-    # filter on the type would be pushed below the watermark, and lines of
-    # other types (such as an end-of-input line) would no longer advance it.
-    counted = (
-        views.withWatermark("event_ts", delay)
-        .groupBy("product_id", F.window("event_ts", size, slide).alias("w"))
-        .agg(F.count_if(F.col("event_type") == VIEW).alias("views"))
-        .where(F.col("views") > 0)
-    )
-    return counted.select(
-        "product_id",
-        F.unix_millis("w.start").alias("window_start"),
-        F.unix_millis("w.end").alias("window_end"),
-        format_ms(F.unix_millis("w.end")).alias("window_end_text"),
-        "views",
-    )
-
-
 # ---------------------------------------------------------------- message-bus consumer
 
 def decoded_stream(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ Rows of later batches must have larger ``seq`` than rows of earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +24,23 @@ from rillet.streaming.sinks import read_version, version_numbers
 CARRY_SCHEMA = "max_ts bigint"
 
 
+def carried_maximum(spark: SparkSession, carry: str, batch_id: int) -> int | None:
+    """The greatest value of all batches before ``batch_id``; none if there was no value."""
+    earlier = [v for v in version_numbers(spark, carry) if v < batch_id]
+    return read_version(spark, carry, earlier[-1], CARRY_SCHEMA).first()[0] if earlier else None
+
+
+def carry_maximum(batch: DataFrame, column: str, before: int | None, carry: str, batch_id: int) -> int | None:
+    """Write and return the greatest value up to this batch."""
+    known = [v for v in (before, batch.agg(F.max(column)).first()[0]) if v is not None]
+    greatest = max(known, default=None)
+    batch.sparkSession.createDataFrame([(greatest,)], CARRY_SCHEMA).write.mode("overwrite").parquet(f"{carry}/v={batch_id}")
+    return greatest
+
+
 def classify_batch(batch: DataFrame, batch_id: int, out: str, carry: str, *, seq: str = "seq",
                    ts_ms: str = "ts_ms", size_ms: int = 10_000, lateness_ms: int = 2_000, delay_ms: int = 0) -> None:
-    spark = batch.sparkSession
-    earlier = [v for v in version_numbers(spark, carry) if v < batch_id]
-    prev_max = read_version(spark, carry, earlier[-1], CARRY_SCHEMA).first()[0] if earlier else None
+    prev_max = carried_maximum(batch.sparkSession, carry, batch_id)
     scanned = prior_maximum(batch, seq, ts_ms, "__local_max")
     carried = F.lit(prev_max).cast("long")
     wm = F.greatest(carried, F.col("__local_max")) - F.lit(delay_ms)
@@ -39,10 +51,7 @@ def classify_batch(batch: DataFrame, batch_id: int, out: str, carry: str, *, seq
         lateness_class(F.col(ts_ms), wm, size_ms, lateness_ms).alias("class"),
     )
     classified.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    batch_max = batch.agg(F.max(ts_ms)).first()[0]
-    known = [v for v in (prev_max, batch_max) if v is not None]
-    new_max = max(known) if known else None
-    spark.createDataFrame([(new_max,)], CARRY_SCHEMA).write.mode("overwrite").parquet(f"{carry}/v={batch_id}")
+    carry_maximum(batch, ts_ms, prev_max, carry, batch_id)
 
 
 def classify_lateness_stream(stream: DataFrame, out: str, carry: str, checkpoint: str, *,

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators.parsing import parse_exact_arity
-from rillet.plans import hosts, items
+from rillet.plans import hosts, items, views
 from rillet.streaming.alerts import alert_stream
 from rillet.streaming.jobs import parquet_stream
 from rillet.streaming.sinks import append_files, run_to_end
+from rillet.streaming.view_report import VIEW_LINES_SCHEMA, read_view_report, report_batch, run_view_report
 
 LINE_SCHEMA = "line_no BIGINT, received_at TIMESTAMP, line STRING"
 
@@ -59,28 +60,32 @@ def test_consumer_stream_dedupes_and_decodes(spark, root):
     assert got == want
 
 
-def test_view_report_stream_counts_windows(spark, data_dir):
-    from rillet.plans import views
-    from rillet.streaming.jobs import view_report_stream
-
-    root = f"{data_dir}/sf0.001"
+def test_view_report_stream_equals_batch_over_restarts(spark, root):
+    """Batches of a third of the lines each, the last two after a restart."""
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # A made-up line far in the future (type 0 counts nowhere) moves the watermark past every window.
-    spark.createDataFrame([(10**12, "end,end,0,4102444800000")], "line_no long, line string").write.parquet(d + "/end")
-    schema = "line_no BIGINT, line STRING"
-    lines = parquet_stream(spark, f"{root}/view_lines.parquet", schema).unionByName(parquet_stream(spark, d + "/end", schema))
-    run_to_end(append_files(view_report_stream(lines.select("line")), d + "/out", d + "/ck", available_now=True), 300)
-    got = {(r.product_id, r.window_start): r.views for r in spark.read.parquet(d + "/out").collect()}
-    # One micro-batch holds every line, so no row is behind the batch's watermark:
-    # the stream counts every accepted view, and the exact report never counts more.
-    parsed = views.view_line_records(spark, root).where(F.col("reason").isNull() & (F.col("event_type") == 1))
-    from rillet.operators.windows import explode_sliding_ms
-
-    full = explode_sliding_ms(parsed, "event_time", 3000, 2000).groupBy("product_id", "window_start").count()
-    want = {(r.product_id, r.window_start): r["count"] for r in full.collect()}
-    assert got == want
-    exact = {(r.product_id, r.window_start): r.views for r in views.product_view_window_report(spark, root).collect()}
-    assert all(got[k] >= v for k, v in exact.items())
+    lines = spark.read.parquet(f"{root}/view_lines.parquet").select("line_no", "line")
+    cuts = lines.approxQuantile("line_no", [0.33, 0.66], 0.01)
+    part = F.when(F.col("line_no") <= cuts[0], 0).when(F.col("line_no") <= cuts[1], 1).otherwise(2)
+    for k in range(3):
+        lines.where(part == k).coalesce(1).write.mode("append").parquet(d + "/lines")
+        report = run_view_report(spark, d + "/lines", d + "/out", d + "/ck")
+    want = sorted(tuple(r) for r in views.product_view_window_report(spark, root).collect())
+    assert sorted(tuple(r) for r in report.collect()) == want
+    closed = {tuple(r) for r in read_view_report(spark, d + "/out", flush=False).collect()}
+    assert closed < set(want)
+    rejects = spark.read.parquet(d + "/out/rejects").select("line_no", "line", "reason")
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, views.view_line_rejects(spark, root).collect()))
+
+
+def test_view_report_stream_repeats_a_batch_and_skips_late_views(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up lines: the second batch starts with a view whose windows the first has closed.
+    first = spark.createDataFrame([(1, "p,u,1,1000"), (2, "p,u,2,9000")], VIEW_LINES_SCHEMA)
+    second = spark.createDataFrame([(3, "p,u,1,1500"), (4, "p,u,1,9500"), (5, "broken", )], VIEW_LINES_SCHEMA)
+    for batch, n in ((first, 0), (second, 1), (second, 1), (second.limit(0), 2)):
+        report_batch(batch, n, d)
+    assert sorted((r.window_start, r.views) for r in read_view_report(spark, d).collect()) == [(0, 1), (8000, 1)]
+    assert [r.window_start for r in read_view_report(spark, d, flush=False).collect()] == [0]
 
 
 def test_inactivity_stream_reports_each_key_once_per_quiet_period(spark, data_dir):
