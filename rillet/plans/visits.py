@@ -6,6 +6,8 @@ users compare exactly, and the null user is a group of its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -243,24 +245,30 @@ def upsert_sink_materialize(spark: SparkSession, root: str, n: int = LOWEST_LIMI
 
 # ---------------------------------------------------------------- occurrences with expiry
 
-def occurrence_numbers(df: DataFrame, key: str, seq: str, clock: str, ttl_hours: int = 24) -> DataFrame:
-    """Occurrence number per key whose state expires ``ttl_hours`` after the
-    key's last row: 1 when the key is new or returns after the gap, else the
-    previous number + 1.
+def numbers_since_expiry(df: DataFrame, keys: Sequence[str], seq: str, clock: str, ttl_hours: int = 24,
+                         so_far: str | None = None) -> DataFrame:
+    """Add ``occurrence``, the number of each row per key, whose state expires
+    ``ttl_hours`` after the key's last row: 1 when the key is new or returns
+    after the gap, else the previous number + 1.  Null keys form one key.
 
-    Three skew-safe scans: the previous row's clock, the row number, and the
-    row number of the last reset, carried on as a running maximum.
+    ``so_far`` may hold, for a key's first row, the number it got in an earlier
+    run.  Three skew-safe scans: the previous row's clock, the row number, and
+    the row number of the last reset, carried on as a running maximum.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    with_prev = ordered_scan(keyed, [key], [seq], {"__prev": previous_value([seq], [clock])}, exclusive=True)
+    with_prev = ordered_scan(df, keys, [seq], {"__prev": previous_value([seq], [clock])}, exclusive=True)
     prev_clock = F.col(f"__prev.{clock}")
     reset = prev_clock.isNull() | (prev_clock <= F.col(clock) - F.expr(f"INTERVAL {ttl_hours} HOURS"))
     flagged = with_prev.select("*", reset.cast("long").alias("__reset")).drop("__prev")
-    numbered = ordered_scan(flagged, [key], [seq], {"__rownum": Agg("count", F.lit(1))})
-    started = ordered_scan(
-        numbered, [key], [seq], {"__start": Agg("max", F.when(F.col("__reset") == 1, F.col("__rownum")))}
-    )
-    return started.select(*df.columns, (F.col("__rownum") - F.col("__start") + 1).alias("occurrence"))
+    counted = F.coalesce(F.col(so_far), F.lit(1)) if so_far else F.lit(1)
+    numbered = ordered_scan(flagged, keys, [seq], {"__rownum": Agg("sum", counted)})
+    before = F.when(F.col("__reset") == 1, F.col("__rownum") - counted)
+    started = ordered_scan(numbered, keys, [seq], {"__before": Agg("max", before)})
+    return started.select(*df.columns, (F.col("__rownum") - F.col("__before")).cast("long").alias("occurrence"))
+
+
+def occurrence_numbers(df: DataFrame, key: str, seq: str, clock: str, ttl_hours: int = 24) -> DataFrame:
+    """Occurrence numbers of all rows that have a key."""
+    return numbers_since_expiry(df.where(F.col(key).isNotNull()), [key], seq, clock, ttl_hours)
 
 
 def ttl_occurrence_count(spark: SparkSession, root: str, ttl_hours: int = 24) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators.parsing import parse_exact_arity
-from rillet.plans import hosts, items, views
+from rillet.plans import hosts, items, views, visits
 from rillet.streaming.alerts import alert_stream
+from rillet.streaming.expiry import occurrence_query, read_occurrences
 from rillet.streaming.jobs import parquet_stream
 from rillet.streaming.sinks import append_files, run_to_end
 from rillet.streaming.view_report import VIEW_LINES_SCHEMA, read_view_report, report_batch, run_view_report
@@ -393,3 +394,24 @@ def test_changelog_stream_for_bank_status_counts(spark, data_dir):
     want = sorted(tuple(r) for r in accounts.bank_status_count_changelog(spark, root).select(
         "line_no", "is_add", "bank", "count").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("table, keys, clock, job", [
+    ("url_visits", ["user"], "visit_time", visits.ttl_occurrence_count),
+    ("product_views", ["product_id", "user_name", "event_type", "event_time"], "arrived_at", views.first_seen_views),
+])
+def test_expiring_occurrences_equal_batch_over_restarts(spark, data_dir, table, keys, clock, job):
+    root = f"{data_dir}/sf0.001"
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{root}/{table}.parquet")
+    cuts = rows.approxQuantile("seq", [0.4, 0.7], 0.01)
+    part = F.when(F.col("seq") <= cuts[0], 0).when(F.col("seq") <= cuts[1], 1).otherwise(2)
+    for k in range(3):
+        rows.where(part == k).coalesce(1).write.mode("append").parquet(d + "/in")
+        stream = spark.readStream.schema(rows.schema).parquet(d + "/in")
+        run_to_end(occurrence_query(stream, d + "/out", d + "/ck", keys=keys, seq="seq", clock=clock, available_now=True))
+    got = read_occurrences(spark, d + "/out")
+    assert got.count() == rows.count()
+    want = job(spark, root)
+    got = got.where(F.col("user").isNotNull()) if table == "url_visits" else got.where("occurrence = 1")
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
