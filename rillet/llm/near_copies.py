@@ -22,6 +22,8 @@ SKETCHES, SMALLEST = 32, 5
 #: Shingles are also dealt into so many bins, of each of which a byte of the smallest is kept.  Texts of different groups
 #: are aligned if they agree in this share of their bins: 3 standard errors below SIMILAR.
 BINS, LIKELY = 512, 0.74
+#: Larger buckets are compared in blocks of about this many rows, two blocks at a time.
+BLOCK = 2048
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -143,46 +145,99 @@ def similar(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def pairs_across(buckets: DataFrame) -> DataFrame:
-    """Pairs within a bucket that belong to different groups and agree in enough bins.
+def dealt(members: DataFrame) -> DataFrame:
+    """Deal the rows of buckets with several groups out to ``task``s, in each of which they have a ``side``.
 
-    ``buckets`` has ``bucket``, ``k`` (the number of the sketch that made it),
-    ``id``, ``grp``, ``bins`` and ``sketches``.  A task gets whole buckets,
-    sorted, and compares their rows in blocks, so only pairs that promise to
-    align leave it, each from the first bucket that both are in.
+    ``members`` has ``bucket``, ``k``, ``id`` and ``grp``.  A bucket of up to
+    ``BLOCK`` rows is one task with one side.  A larger one is cut into blocks,
+    and each two of them are the sides of a task; a block of several groups
+    also meets itself, as the only side.  Groups that fill a block have blocks
+    of their own, which never meet each other.  So each two rows of different
+    groups meet once for each bucket they share, and no task grows with its bucket.
+    """
+    several = members.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("n")).where("low != high")
+    rows = stored(members.join(several.select("bucket", "n"), "bucket"), "open-buckets")
+    large = rows.where(F.col("n") > BLOCK)
+    sizes = large.groupBy("bucket", "grp").agg(F.count("*").alias("size"))
+    # A unit is a group with blocks of its own, or all the others of the bucket.
+    alone = F.col("size") >= BLOCK
+    units = stored(
+        sizes.groupBy("bucket", alone.alias("alone"), F.when(alone, F.col("grp")).alias("unit"))
+        .agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks")),
+        "units",
+    )
+    one, other = (units.select("bucket", F.struct("alone", "unit").alias(x), F.col("blocks").alias(f"{x}_blocks")) for x in ("one", "other"))
+    met = (
+        one.join(other, "bucket").where("one < other OR one = other AND NOT one.alone")
+        .withColumn("x", F.explode(F.sequence(F.lit(0), F.col("one_blocks") - 1)))
+        .withColumn("y", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .where("one < other OR x <= y")
+        .withColumn("task", F.xxhash64("bucket", "one", "x", "other", "y"))
+    )
+    sides = met.select("bucket", "task", F.lit(0).alias("side"), "one.unit", F.col("x").alias("block")).union(
+        met.where("one < other OR x < y").select("bucket", "task", F.lit(1), "other.unit", "y")
+    )
+    groups = units.where("alone").select("bucket", F.col("unit").alias("grp"), F.col("blocks").alias("own_blocks"))
+    rest = units.where("NOT alone").select("bucket", F.col("blocks").alias("rest_blocks"))
+    placed = (
+        large.join(groups, ["bucket", "grp"], "left").join(rest, "bucket", "left")
+        .withColumn("of", F.when(F.col("own_blocks").isNotNull(), F.col("grp")))
+        .withColumn("at", F.pmod(F.xxhash64("id"), F.coalesce("own_blocks", "rest_blocks")))
+        .withColumnRenamed("bucket", "in")
+    )
+    here = (placed["in"] == sides["bucket"]) & placed["of"].eqNullSafe(sides["unit"]) & (placed["at"] == sides["block"])
+    return (
+        rows.where(F.col("n") <= BLOCK).select(F.col("bucket").alias("task"), F.lit(0).alias("side"), "k", "id", "grp")
+        .union(placed.join(sides, here).select("task", "side", "k", "id", "grp"))
+    )
+
+
+def pairs_across(tasks: DataFrame) -> DataFrame:
+    """Pairs that meet in a task, belong to different groups and agree in enough bins.
+
+    ``tasks`` has ``task``, ``side``, ``k`` (the number of the sketch that made
+    the bucket), ``id``, ``grp``, ``bins`` and ``sketches``.  Rows are compared
+    with those of the other side, or with each other if there is one side only.
+    Only pairs that promise to align are returned, each from the first bucket that
+    both are in.
     """
 
-    def compare(k: int, ids: np.ndarray, groups: np.ndarray, bins: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        step = max(1, (4 << 20) // bins.size)
-        for first in range(0, len(ids) - 1, step):
-            rows = slice(first, first + step)
-            equal = bins[rows, None] == bins[None, first:]
+    def compare(k: int, one: list[np.ndarray], other: list[np.ndarray] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, groups, bins, sketches = one
+        their_ids, their_groups, their_bins, their_sketches = other or one
+        step = max(1, (4 << 20) // their_bins.size)
+        for first in range(0, len(ids), step):
+            rows, after = slice(first, first + step), 0 if other else first
+            equal = bins[rows, None] == their_bins[None, after:]
             shared = np.count_nonzero(equal, axis=2)
-            empty = np.count_nonzero(equal & (bins[None, first:] == 0), axis=2)
-            x, y = np.nonzero((shared - empty >= LIKELY * (BINS - empty)) & (groups[rows, None] != groups[None, first:]))
-            x, y = x[x < y] + first, y[x < y] + first
-            new = ~(sketches[x, :k] == sketches[y, :k]).any(axis=1)
-            yield ids[x[new]], ids[y[new]]
+            empty = np.count_nonzero(equal & (their_bins[None, after:] == 0), axis=2)
+            x, y = np.nonzero((shared - empty >= LIKELY * (BINS - empty)) & (groups[rows, None] != their_groups[None, after:]))
+            x, y = x + first, y + after
+            new = ~(sketches[x, :k] == their_sketches[y, :k]).any(axis=1)
+            if not other:
+                new &= x < y
+            yield ids[x[new]], their_ids[y[new]]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list = []
 
         def pairs(parts: list) -> Iterator[pa.RecordBatch]:
-            bucket, k, *columns = (np.concatenate(x) for x in zip(*parts))
-            cuts = np.flatnonzero(np.diff(bucket)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(bucket)]):
+            task, side, k, *columns = (np.concatenate(x) for x in zip(*parts))
+            cuts = np.flatnonzero(np.diff(task)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(task)]):
                 if b - a > 1:
-                    for x, y in compare(int(k[a]), *(c[a:b] for c in columns)):
+                    half = a + int(np.searchsorted(side[a:b], 1))
+                    for x, y in compare(int(k[a]), [c[a:half] for c in columns], [c[half:b] for c in columns] if half < b else None):
                         if len(x):
                             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(4)]
-            columns.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, BINS))
-            columns.append(batch.column(5).flatten().to_numpy().reshape(-1, SKETCHES))
-            # The last bucket may go on in the next batch.
+            columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(5)]
+            columns.append(np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, BINS))
+            columns.append(batch.column(6).flatten().to_numpy().reshape(-1, SKETCHES))
+            # The last task's rows may go on in the next batch.
             cut = int(np.searchsorted(columns[0], columns[0][-1]))
             if cut:
                 yield from pairs([*rest, [c[:cut] for c in columns]])
@@ -191,9 +246,9 @@ def pairs_across(buckets: DataFrame) -> DataFrame:
         if rest:
             yield from pairs(rest)
 
-    kind = buckets.schema["id"].dataType.simpleString()
-    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return buckets.repartition(parts, "bucket").sortWithinPartitions("bucket", "id").mapInArrow(search, f"a {kind}, b {kind}").distinct()
+    kind = tasks.schema["id"].dataType.simpleString()
+    parts = int(tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks.repartition(parts, "task").sortWithinPartitions("task", "side", "id").mapInArrow(search, f"a {kind}, b {kind}").distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,7 +265,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Texts that share a sketch meet in a bucket.  Each is first aligned with one
     text of its bucket, another one in each bucket; then texts still in
     different groups are compared by their bins and promising pairs aligned
-    as well.  No bucket is cut and no list of pairs within a group is made.
+    as well, large buckets in blocks.  No bucket is cut short and no list of
+    pairs within a group is made.
     """
     ship_package()
     docs = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
@@ -228,9 +284,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         met.join(groups, met["id"] == groups["node"], "left")
         .select("bucket", "k", "id", F.coalesce("component", "id").alias("grp"))
     )
-    mixed_up = members.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high").select("bucket")
-    open_rows = members.join(mixed_up, "bucket", "left_semi").join(single, "id").select("bucket", "k", "id", "grp", "bins", "sketches")
-    more = similar(pairs_across(open_rows).join(to_hub, ["a", "b"], "left_anti"), lists)
+    tasks = dealt(members).join(single, "id").select("task", "side", "k", "id", "grp", "bins", "sketches")
+    more = similar(pairs_across(tasks).join(to_hub, ["a", "b"], "left_anti"), lists)
     groups = stored(components(links.union(more)), "groups")
     own = prints.join(first.withColumnRenamed("id", "first"), ["same", "words"]).where("id IS NOT NULL").select("id", "first")
     own = own.join(groups, own["first"] == groups["node"], "left").select("id", F.coalesce("component", "first").alias("grp")).dropDuplicates(["id"])

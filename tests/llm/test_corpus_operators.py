@@ -145,6 +145,36 @@ def test_near_copies_are_grouped(spark):
     assert near_copies.near_copies(frame(spark, ODD).limit(0)).count() == 0
 
 
+def test_large_buckets_are_dealt_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 50)
+    # One group with a single outsider, two large groups with small ones, small groups only, a small bucket, a single group.
+    groups = {1: [0] * 1000 + [7], 2: [0] * 200 + [1] * 120 + list(range(2, 90)), 3: list(range(300)), 4: [0, 0, 1], 5: [3] * 400}
+    rows = [(b, 0, 10_000 * b + i, g) for b, members in groups.items() for i, g in enumerate(members)]
+    tasks = {}
+    for r in near_copies.dealt(spark.createDataFrame(rows, "bucket long, k int, id long, grp long")).collect():
+        tasks.setdefault(r.task, ([], []))[r.side].append((r.id, r.grp))
+    assert max(len(a) + len(b) for a, b in tasks.values()) < 4 * 50
+    met = Counter()
+    for one, other in tasks.values():
+        both = [(x, y) for x in one for y in other] if other else [(x, y) for i, x in enumerate(one) for y in one[i + 1 :]]
+        met.update((min(x, y), max(x, y)) for (x, g), (y, h) in both if g != h)
+    own = {i: (b, g) for b, _, i, g in rows}
+    want = {(x, y) for x in own for y in range(x + 1, 10_000 * own[x][0] + len(groups[own[x][0]])) if own[x][1] != own[y][1]}
+    assert set(met) == want and set(met.values()) == {1}
+
+
+def test_near_copies_meet_across_blocks(spark, monkeypatch):
+    rng = random.Random(12)
+    base = prose(rng, 200).split()
+    # A chain of texts, each near the one before it but far from the first.
+    texts = [" ".join(f"new{k}" if k < 9 * i else w for k, w in enumerate(base)) for i in range(12)]
+    docs = frame(spark, [*texts, *(prose(rng, 100) for _ in range(20))])
+    whole = {i: r.group_id for i, r in by_id(near_copies.near_copies(docs)).items()}
+    monkeypatch.setattr(near_copies, "BLOCK", 2)
+    assert {i: r.group_id for i, r in by_id(near_copies.near_copies(docs)).items()} == whole
+    assert {whole[i] for i in range(12)} == {0}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">%s</div>
 <div id="content"><h2>Head &amp; line</h2><p>%s<p>Short.</p><script>var a="</p>";</script><p>x&nbsp;<b>y</b><br>z</p></div>
