@@ -1,7 +1,8 @@
 """Prepare the documents table for training: clean, de-duplicate, decontaminate and mix.
 
 Each stage takes what the one before it kept and returns rows of the same
-columns.  Rows without a document id pass every stage but the one on quality.
+columns.  Between the first stage and the last, each row has a number of its own,
+by which the stages choose: document ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -17,26 +18,30 @@ from rillet.llm.near_copies import near_copies
 from rillet.llm.quality import quality_of
 from rillet.sources.tables import read_table
 
+#: Column with the row numbers.
+ROW = "row_number"
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ids are not among ``ids``."""
-    dropped = ids.select(ids["doc_id"].alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose row numbers are not among those of ``rows``."""
+    dropped = rows.select(rows[ROW].alias("dropped_row"))
+    return docs.join(dropped, docs[ROW] == dropped["dropped_row"], "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return docs.where(quality_of(docs, read_table(spark, root, "labels")) >= 0.5)
+    """Documents that the quality classifier accepts, with row numbers, which hold once this table is written."""
+    good = docs.where(quality_of(docs, read_table(spark, root, "labels")) >= 0.5)
+    return good.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without(docs, exact_copies(docs).where("NOT kept"))
+    return without(docs, exact_copies(docs, id_col=ROW).where("NOT kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    return without(docs, near_copies(docs).where("doc_id != group_id"))
+    """One document of each group of near copies, the first one."""
+    return without(docs, near_copies(docs, id_col=ROW).where(f"{ROW} != group_id"))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,8 +52,8 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A sample that brings sources, languages and topics closer to equal shares."""
-    return without(docs, mixed_sources(docs).where("NOT sampled"))
+    """A sample that brings sources, languages and topics closer to equal shares, without row numbers."""
+    return without(docs, mixed_sources(docs, id_col=ROW).where("NOT sampled")).drop(ROW)
 
 
 STAGES = [
