@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rillet.llm.common import BASE, hashed_words, mixed, ship_package, stored, text_pieces
 from rillet.llm.graph import components
@@ -17,8 +18,10 @@ from rillet.sources.tables import read_table
 #: Words of a shingle, and the share of aligned shingles from which two texts are near copies.
 SHINGLE, SIMILAR = 5, 0.8
 #: Sketches of a text, and smallest shingles in each.  Near copies at SIMILAR share a sketch with a chance of about
-#: SIMILAR ** SMALLEST, so all but 3 in a million pairs share one of them.
+#: SIMILAR ** SMALLEST, so all but 3 in a million pairs of long texts share one of them.
 SKETCHES, SMALLEST = 32, 5
+#: Texts of up to so many shingles also meet by their rarest shingles, as short near copies share sketches less surely.
+SHORT = 50
 #: Shingles are also dealt into so many bins, of each of which a byte of the smallest is kept.  Texts of different groups
 #: are aligned if they agree in this share of their bins: 3 standard errors below SIMILAR.
 BINS, LIKELY = 512, 0.74
@@ -95,7 +98,11 @@ def aligned_share(one: np.ndarray, other: np.ndarray) -> float:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """``id``, a digest of the words in order, the number of words, the sketches and the bins of each text with words."""
+    """What is compared of each text with words.
+
+    ``id``, a digest of the words in order, the number of words, the sketches,
+    the bins and, of short texts, the shingles.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,12 +116,29 @@ def sketched(docs: DataFrame) -> DataFrame:
                 columns = [
                     batch.column(0).slice(first, len(words)), pa.array(same, pa.int64()), pa.array([len(w) for w in words], pa.int32()),
                     pa.array([order_sketches(f) for f in found], pa.list_(pa.int64())), pa.array([binned(f) for f in found], pa.binary()),
+                    pa.array([f.view(np.int64) if len(f) <= SHORT else None for f in found], pa.list_(pa.int64())),
                 ]
-                rows = pa.RecordBatch.from_arrays(columns, ["id", "same", "words", "sketches", "bins"])
+                rows = pa.RecordBatch.from_arrays(columns, ["id", "same", "words", "sketches", "bins", "short"])
                 yield rows.filter(pa.array([len(w) > 0 for w in words]))
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, same long, words int, sketches array<long>, bins binary")
+    return docs.mapInArrow(sketch, f"id {kind}, same long, words int, sketches array<long>, bins binary, short array<long>")
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``id`` and ``value``: shingles of which any two short near copies have one in common.
+
+    Near copies of n and m shingles share at least ``SIMILAR`` of the larger
+    number.  With all shingles in one order, the rarest first, each text
+    therefore needs only as many of its first ones as it may lack, and one more.
+    """
+    shingles = texts.where("short IS NOT NULL").select("id", F.size("short").alias("n"), F.explode("short").alias("value"))
+    shared = shingles.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
+    order = Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "value")
+    # The small number keeps rounding errors from making a whole number larger.
+    needed = F.col("n") - F.ceil(SIMILAR * F.col("n") - 1e-9) + 1
+    ranked = shingles.join(shared, "value", "left").withColumn("place", F.row_number().over(order))
+    return ranked.where((F.col("place") <= needed) & F.col("texts").isNotNull()).select("id", "value")
 
 
 def listed(texts: DataFrame) -> DataFrame:
@@ -196,27 +220,33 @@ def pairs_across(tasks: DataFrame) -> DataFrame:
     """Pairs that meet in a task, belong to different groups and agree in enough bins.
 
     ``tasks`` has ``task``, ``side``, ``k`` (the number of the sketch that made
-    the bucket), ``id``, ``grp``, ``bins`` and ``sketches``.  Rows are compared
+    the bucket, or of sketches if a shingle did), ``id``, ``grp``, ``bins``, ``sketches`` and ``short``.  Rows are compared
     with those of the other side, or with each other if there is one side only.
     Only pairs that promise to align are returned, each from the first bucket that
     both are in.
     """
 
     def compare(k: int, one: list[np.ndarray], other: list[np.ndarray] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids, groups, bins, sketches = one
-        their_ids, their_groups, their_bins, their_sketches = other or one
+        ids, groups, bins, sketches, short = one
+        their_ids, their_groups, their_bins, their_sketches, their_short = other or one
         step = max(1, (4 << 20) // their_bins.size)
         for first in range(0, len(ids), step):
             rows, after = slice(first, first + step), 0 if other else first
             equal = bins[rows, None] == their_bins[None, after:]
             shared = np.count_nonzero(equal, axis=2)
             empty = np.count_nonzero(equal & (their_bins[None, after:] == 0), axis=2)
-            x, y = np.nonzero((shared - empty >= LIKELY * (BINS - empty)) & (groups[rows, None] != their_groups[None, after:]))
+            # With fewer than 5 bins in use, two shingles that fall into one bin weigh too much to tell.
+            x, y = np.nonzero(((shared - empty >= LIKELY * (BINS - empty)) | (BINS - empty < 5)) & (groups[rows, None] != their_groups[None, after:]))
             x, y = x + first, y + after
             new = ~(sketches[x, :k] == their_sketches[y, :k]).any(axis=1)
             if not other:
                 new &= x < y
-            yield ids[x[new]], their_ids[y[new]]
+            x, y = x[new], y[new]
+            if k == SKETCHES:
+                # Both are short and many such pairs are just below SIMILAR, so they are aligned here.
+                good = np.array([aligned_share(short[i], their_short[j]) >= SIMILAR for i, j in zip(x, y)], bool)
+                x, y = x[good], y[good]
+            yield ids[x], their_ids[y]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list = []
@@ -237,6 +267,7 @@ def pairs_across(tasks: DataFrame) -> DataFrame:
             columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(5)]
             columns.append(np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, BINS))
             columns.append(batch.column(6).flatten().to_numpy().reshape(-1, SKETCHES))
+            columns.append(batch.column(7).to_numpy(zero_copy_only=False))
             # The last task's rows may go on in the next batch.
             cut = int(np.searchsorted(columns[0], columns[0][-1]))
             if cut:
@@ -262,8 +293,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     one text first, so copies cost one comparison.  Texts without words, null
     ones too, are alone, as are rows without an id.  Other columns are ignored.
 
-    Texts that share a sketch meet in a bucket.  Each is first aligned with one
-    text of its bucket, another one in each bucket; then texts still in
+    Texts that share a sketch, or short ones a rare shingle, meet in a bucket.  Each is first aligned with one
+    text of each bucket of a sketch, another one in each; then texts still in
     different groups are compared by their bins and promising pairs aligned
     as well, large buckets in blocks.  No bucket is cut short and no list of
     pairs within a group is made.
@@ -272,19 +303,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     prints = stored(sketched(docs), "sketches")
     first = prints.where("id IS NOT NULL").groupBy("same", "words").agg(F.min("id").alias("id"))
-    single = prints.join(first, ["same", "words", "id"], "left_semi").select("id", "sketches", "bins").dropDuplicates(["id"])
-    buckets = single.select("id", F.posexplode("sketches").alias("k", "value")).select(F.xxhash64("k", "value").alias("bucket"), "k", "id")
+    single = prints.join(first, ["same", "words", "id"], "left_semi").select("id", "sketches", "bins", "short").dropDuplicates(["id"])
+    keys = single.select("id", F.posexplode("sketches").alias("k", "value")).union(rare_shingles(single).select("id", F.lit(SKETCHES), "value"))
+    buckets = keys.select(F.xxhash64("k", "value").alias("bucket"), "k", "id")
     hubs = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"].alias("hub")).where("n > 1")
     met = stored(buckets.join(hubs, "bucket").select("bucket", "k", "id", "hub"), "buckets")
     lists = stored(listed(docs.join(met.select("id").distinct(), "id", "left_semi")).dropDuplicates(["id"]), "shingles")
-    to_hub = met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    # Buckets of rare shingles only add pairs that sketches missed, so the texts in them need no hub.
+    to_hub = met.where((F.col("id") != F.col("hub")) & (F.col("k") < SKETCHES)).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     links = stored(similar(to_hub, lists), "links")
     groups = stored(components(links), "groups")
     members = (
         met.join(groups, met["id"] == groups["node"], "left")
         .select("bucket", "k", "id", F.coalesce("component", "id").alias("grp"))
     )
-    tasks = dealt(members).join(single, "id").select("task", "side", "k", "id", "grp", "bins", "sketches")
+    tasks = dealt(members).join(single, "id").select("task", "side", "k", "id", "grp", "bins", "sketches", "short")
     more = similar(pairs_across(tasks).join(to_hub, ["a", "b"], "left_anti"), lists)
     groups = stored(components(links.union(more)), "groups")
     own = prints.join(first.withColumnRenamed("id", "first"), ["same", "words"]).where("id IS NOT NULL").select("id", "first")

@@ -175,6 +175,15 @@ def test_near_copies_meet_across_blocks(spark, monkeypatch):
     assert {whole[i] for i in range(12)} == {0}
 
 
+def test_short_near_copies_are_grouped(spark):
+    rng = random.Random(13)
+    # Texts of 4, 5, 9 and 16 shingles, and each with as many more words as near copies may have.
+    texts = [prose(rng, n + 4, "abcdefghijklmnop") for n in (4, 5, 9, 16) for _ in range(100)]
+    longer = [t + " " + prose(rng, len(t.split()) // 5 or 1, "qrstuvwxyz") for t in texts]
+    found = by_id(near_copies.near_copies(frame(spark, [*texts, *longer])))
+    assert [found[400 + i].group_id for i in range(400)] == list(range(400))
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">%s</div>
 <div id="content"><h2>Head &amp; line</h2><p>%s<p>Short.</p><script>var a="</p>";</script><p>x&nbsp;<b>y</b><br>z</p></div>
