@@ -95,6 +95,50 @@ def _numeric(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
+def parse_json_fields(df: DataFrame, body: str, kinds: dict[str, str]) -> DataFrame:
+    """Add the parsed body as ``__v`` (null if it isn't exactly one JSON value) and the kind of each named field.
+
+    The generator keeps filters on the outcome above it, so each body is parsed
+    once.  The parser stops after the first value; therefore the body is parsed
+    as the first element of an array that must go on with the body's own hash.
+    """
+    end = F.sha2(F.col(body), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), end, F.lit('"]')))
+    parsed = df.select("*", end.alias("__end"), F.explode(F.array(pair)).alias("__pair"))
+    whole = F.try_variant_get("__pair", "$[1]", "string") == F.col("__end")
+    value = parsed.select("*", F.when(whole, F.try_variant_get("__pair", "$[0]", "variant")).alias("__v")).drop("__end", "__pair")
+    kind = lambda field: F.schema_of_variant(F.try_variant_get("__v", f"$.{field}", "variant"))
+    return value.select("*", *[kind(field).alias(name) for field, name in kinds.items()])
+
+
+def is_json_object(body: str) -> Column:
+    """Whether valid JSON is an object: its text starts with ``{`` and ends with ``}``."""
+    return F.regexp_like(F.col(body), F.lit(r"\A\s*\{[\s\S]*\}\s*\z"))
+
+
+def parse_keyed_json(df: DataFrame, body: str = "value") -> DataFrame:
+    """Message bodies as ``id bigint, ip string, date_text string`` with a ``reason``, null for accepted bodies.
+
+    A body is one JSON object; a missing or null field gives null, any other
+    field is ignored.  Reasons: ``malformed``, ``not_object``, ``id_type``,
+    ``ip_type``, ``date_type``.  Null bodies have no reason and no values.
+    """
+    typed = parse_json_fields(df, body, {"id": "__id_k", "ip": "__ip_k", "date": "__date_k"})
+    fits = lambda name, kind: _absent(F.col(name)) | (F.col(name) == kind)
+    reason = F.when(F.col(body).isNotNull(), (
+        F.when(F.col("__v").isNull(), F.lit("malformed"))
+        .when(~is_json_object(body), F.lit("not_object"))
+        .when(~fits("__id_k", "BIGINT"), F.lit("id_type"))
+        .when(~fits("__ip_k", "STRING"), F.lit("ip_type"))
+        .when(~fits("__date_k", "STRING"), F.lit("date_type"))
+    ))
+    checked = typed.select("*", reason.alias("reason"))
+    value = lambda field, kind: F.when(F.col("reason").isNull(), F.try_variant_get("__v", f"$.{field}", kind))
+    return checked.select(
+        *df.columns, value("id", "bigint").alias("id"), value("ip", "string").alias("ip"), value("date", "string").alias("date_text"), "reason"
+    )
+
+
 def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
     """JSON student bodies bound to ``name string, personalID bigint, age int,
     weight double``; the schema is declared, never inferred.
@@ -105,35 +149,15 @@ def parse_student_json(df: DataFrame, body: str = "body") -> DataFrame:
     integer within INT, weight any number.  Anything else is rejected with a
     reason and null values.
     """
-    # The parsed value and the kinds of its fields are projected once; the
-    # checks below use them in conditional branches, where Spark would
-    # otherwise re-parse the body for every reference.
-    # The parser stops after the first value, so the body is parsed as the first
-    # element of an array that must go on with the body's own hash.
-    end = F.sha2(F.col(body), 256)
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(',"'), end, F.lit('"]')))
-    parsed = df.select("*", end.alias("__end"), pair.alias("__pair")).select(
-        "*",
-        F.when(F.try_variant_get("__pair", "$[1]", "string") == F.col("__end"), F.try_variant_get("__pair", "$[0]", "variant")).alias("__v"),
+    typed = parse_json_fields(df, body, {"name": "__name_k", "personalID": "__pid_k", "age": "__age_k", "weight": "__weight_k"}).select(
+        "*", F.try_variant_get("__v", "$.age", "int").alias("__age")
     )
     v = F.col("__v")
-
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant"))
-
-    typed = parsed.select(
-        "*",
-        kind("name").alias("__name_k"), kind("personalID").alias("__pid_k"),
-        kind("age").alias("__age_k"), kind("weight").alias("__weight_k"),
-        F.try_variant_get(v, "$.age", "int").alias("__age"),
-    )
     name_k, pid_k, age_k, weight_k = (F.col(c) for c in ("__name_k", "__pid_k", "__age_k", "__weight_k"))
     age_value = F.col("__age")
-    # Valid JSON whose text starts with "{" and ends with "}" is one object.
-    is_object = F.regexp_like(F.col(body), F.lit(r"\A\s*\{[\s\S]*\}\s*\z"))
     reason = (
         F.when(v.isNull(), F.lit("malformed"))
-        .when(~is_object, F.lit("not_object"))
+        .when(~is_json_object(body), F.lit("not_object"))
         .when(~(_absent(name_k) | (name_k == "STRING")), F.lit("name_type"))
         .when(~(_absent(pid_k) | (pid_k == "BIGINT")), F.lit("personal_id_type"))
         .when(~(_absent(age_k) | ((age_k == "BIGINT") & age_value.isNotNull())), F.lit("age_type"))

@@ -65,7 +65,7 @@ def inactivity_reports(rows: DataFrame, key: str, ts_ms: str, seq: str, *, gap_m
 
 
 def periodic_totals(rows: DataFrame, key: str, value: str, clock: str, *, period_seconds: int = 30) -> DataFrame:
-    """Per key, value totals of consecutive periods counted from the key's first row.
+    """Per key, value totals of consecutive periods counted from when the key's first row arrives.
 
     Period ``i`` covers ``[t0 + i*p, t0 + (i+1)*p)``; every period up to the
     key's last non-empty one is reported at its end, empty ones with 0.

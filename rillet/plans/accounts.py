@@ -100,7 +100,7 @@ def account_bank_status_sums(spark: SparkSession, root: str, sink: str | None =
     sums = bank_status_sums(records).select("bank", F.col("status_sum").alias("statusNum"))
     path = sink or scratch_path(spark, "bank-status-sums")
     write_csv(sums, path, mode="overwrite")
-    back = read_csv(spark, path, "bank STRING, status BIGINT")
+    back = read_csv(spark, path, "bank STRING, status BIGINT", escaped=True)
     return back.select("bank", F.col("status").alias("status_sum"))
 
 

@@ -13,14 +13,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import Agg, next_value, ordered_scan, previous_value
 from rillet.operators.parsing import parse_exact_arity
 from rillet.operators.timers import consecutive_failure_alerts
 from rillet.operators.windows import utc_date
-from rillet.sources.delivery import AlertTransport, alert_payloads, deliver_alerts
+from rillet.sources.delivery import AlertTransport, alert_payloads, deliver_alerts, deliver_new_alerts
 from rillet.sources.tables import read_table
 
 HOST_FIELDS = ("host", "msg_time", "status")
 ALERT_DELAY_SECONDS = 20
+DAY_SECONDS = 86_400
 ALERT_TEXT = "host %s reported DEAD twice and did not recover within %d s"
 
 
@@ -46,9 +48,16 @@ def host_alert_payloads(spark: SparkSession, root: str, delay_seconds: int = ALE
     return alert_payloads(host_failure_alerts(spark, root, delay_seconds), "message", ["host", "armed_at"])
 
 
-def post_host_alerts(alerts: DataFrame, transport_factory: Callable[[], AlertTransport], endpoint: str) -> None:
-    """Post each alert as a chat message; the idempotency key is (host, armed_at)."""
-    deliver_alerts(alert_payloads(alerts, "message", ["host", "armed_at"]), transport_factory, endpoint)
+def post_host_alerts(alerts: DataFrame, transport_factory: Callable[[], AlertTransport], endpoint: str, log: str | None = None) -> None:
+    """Post each alert as a chat message; the idempotency key is (host, armed_at).
+
+    With a ``log`` folder, alerts posted before are left out.
+    """
+    payloads = alert_payloads(alerts, "message", ["host", "armed_at"])
+    if log:
+        deliver_new_alerts(payloads, transport_factory, endpoint, log)
+    else:
+        deliver_alerts(payloads, transport_factory, endpoint)
 
 
 _ACCEPTED_HOSTS_SQL = """
@@ -102,6 +111,59 @@ SELECT host, timezone('UTC', alert_at)::DATE AS day, count(*)::BIGINT AS alerts
 """
 
 
+def host_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and UTC day, how many seconds each status held, from each line to the host's next one."""
+    lines = host_lines(spark, root).where(F.col("reason").isNull()).select(
+        F.unix_seconds("received_at").alias("second"), "received_at", "line_no", "host", "status"
+    )
+    # The lines of a host with very many are cut by day.
+    order = ["second", "received_at", "line_no"]
+    held = ordered_scan(lines, ["host"], order, {"after": next_value(order, [])}, exclusive=True, reverse=True, bucket_width=DAY_SECONDS)
+    start, end = F.unix_micros("received_at"), F.unix_micros("after.received_at")
+    day_us = F.lit(DAY_SECONDS * 1_000_000)
+    days = held.select("host", "status", start.alias("start"), end.alias("end")).where("end > start")
+    days = days.select("*", F.explode(F.sequence(F.floor(F.col("start") / day_us), F.floor((F.col("end") - 1) / day_us))).alias("day"))
+    inside = F.least("end", (F.col("day") + 1) * day_us) - F.greatest("start", F.col("day") * day_us)
+    return days.groupBy("host", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "status").agg((F.sum(inside) / 1e6).alias("seconds"))
+
+
+HOST_STATUS_DURATIONS_SQL = "WITH " + _ACCEPTED_HOSTS_SQL + """,
+h AS (
+  SELECT host, status, epoch_us(received_at) AS a, epoch_us(lead(received_at) OVER (PARTITION BY host ORDER BY received_at, line_no)) AS b
+  FROM acc
+), d AS (SELECT *, unnest(range(a // 86400000000, (b - 1) // 86400000000 + 1)) AS day FROM h WHERE b > a)
+SELECT host, (DATE '1970-01-01' + day::INTEGER)::DATE AS day, status,
+       sum(least(b, (day + 1) * 86400000000) - greatest(a, day * 86400000000))::DOUBLE / 1e6 AS seconds
+FROM d GROUP BY 1, 2, 3
+"""
+
+
+def host_recovery_latency(spark: SparkSession, root: str, delay_seconds: int = ALERT_DELAY_SECONDS) -> DataFrame:
+    """For each DEAD line after a DEAD line, the time to the host's next RUNNING line, and whether an alert would still wait."""
+    lines = host_lines(spark, root).where(F.col("reason").isNull()).select("line_no", "received_at", "host", "status")
+    running = Agg("min", F.when(F.col("status") == "RUNNING", F.struct("line_no", "received_at")))
+    both = ordered_scan(lines, ["host"], ["line_no"], {"before": previous_value(["line_no"], ["status"])}, exclusive=True)
+    both = ordered_scan(both, ["host"], ["line_no"], {"next_running": running}, exclusive=True, reverse=True)
+    latency = F.unix_micros("next_running.received_at") - F.unix_micros("received_at")
+    return both.where((F.col("status") == "DEAD") & (F.col("before.status") == "DEAD")).select(
+        "line_no", "host", F.col("received_at").alias("armed_at"), F.col("next_running.received_at").alias("recovered_at"), latency.alias("latency_us"),
+        F.coalesce(latency < delay_seconds * 1_000_000, F.lit(False)).alias("in_time"),
+    )
+
+
+HOST_RECOVERY_LATENCY_SQL = "WITH " + _ACCEPTED_HOSTS_SQL + """,
+p AS (
+  SELECT *, lag(status) OVER (PARTITION BY host ORDER BY line_no) AS prev_status,
+         first_value(CASE WHEN status = 'RUNNING' THEN received_at END IGNORE NULLS)
+           OVER (PARTITION BY host ORDER BY line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovered_at
+  FROM acc
+)
+SELECT line_no, host, received_at AS armed_at, recovered_at, epoch_us(recovered_at) - epoch_us(received_at) AS latency_us,
+       coalesce(epoch_us(recovered_at) - epoch_us(received_at) < 20000000, false) AS in_time
+FROM p WHERE status = 'DEAD' AND prev_status = 'DEAD'
+"""
+
+
 def host_status_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Host lines failing validation, with ``blank`` or ``arity``."""
     return host_lines(spark, root).where(F.col("reason").isNotNull()).select("line_no", "received_at", "line", "reason")

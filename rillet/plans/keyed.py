@@ -9,6 +9,7 @@ processing-time clock; ``seq`` is the arrival order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,14 @@ def keyed_values(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running and mergeable aggregates
 
+def running_sums(rows: DataFrame, scan: Callable[..., DataFrame] = ordered_scan) -> DataFrame:
+    """Running sums of keyed values; ``scan`` may carry on from earlier rows."""
+    return scan(rows.select("seq", "key", "value"), ["key"], ["seq"], {"running": Agg("sum", F.col("value"))}).select("seq", "key", "running")
+
+
 def keyed_running_sum(spark: SparkSession, root: str) -> DataFrame:
     """Running sum of non-null values per key, one row per input row in arrival order."""
-    rows = keyed_values(spark, root).select("seq", "key", "value")
-    return ordered_scan(rows, ["key"], ["seq"], {"running": Agg("sum", F.col("value"))}).select("seq", "key", "running")
+    return running_sums(keyed_values(spark, root))
 
 
 KEYED_RUNNING_SUM_SQL = """
@@ -220,31 +225,24 @@ FROM keyed_values GROUP BY 1, 2, 3
 """
 
 
-def periodic_key_totals(spark: SparkSession, root: str, period_seconds: int = 30) -> DataFrame:
-    """Per key, value totals of each 30 s period from its first row, empty periods as 0."""
-    rows = keyed_values(spark, root).select("key", "value", "arrived_at")
-    return periodic_totals(rows, "key", "value", "arrived_at", period_seconds=period_seconds)
+def periodic_key_totals(spark: SparkSession, root: str, salts: int = 100, period_seconds: int = 30) -> DataFrame:
+    """Second stage of the skew job: per key, the window sums that arrive in each 30 s period from its first one on, empty periods as 0."""
+    sums = salted_window_sums(spark, root, salts)
+    return periodic_totals(sums, "key", "total", "window_end", period_seconds=period_seconds)
 
 
 PERIODIC_KEY_TOTALS_SQL = """
-WITH t AS (SELECT key, min(arrived_at) AS t0 FROM keyed_values GROUP BY key),
-p AS (
-  SELECT v.key, t.t0, (epoch_us(v.arrived_at) - epoch_us(t.t0)) // 30000000 AS period, v.value
-  FROM keyed_values v JOIN t USING (key)
-), tot AS (SELECT key, t0, period, coalesce(sum(value), 0) AS total FROM p GROUP BY 1, 2, 3),
+WITH w AS (SELECT key, epoch_us(arrived_at) // 10000000 * 10000000 + 10000000 AS ends, value FROM keyed_values),
+t AS (SELECT key, min(ends) AS t0 FROM w GROUP BY key),
+p AS (SELECT w.key, t.t0, (w.ends - t.t0) // 30000000 AS period, w.value FROM w JOIN t USING (key)), tot AS (SELECT key, t0, period, coalesce(sum(value), 0) AS total FROM p GROUP BY 1, 2, 3),
 last AS (SELECT key, t0, max(period) AS lp FROM tot GROUP BY 1, 2),
 spine AS (SELECT key, t0, unnest(range(0, lp + 1)) AS period FROM last)
-SELECT s.key, s.period::BIGINT AS period, make_timestamp(epoch_us(s.t0) + (s.period + 1) * 30000000) AS report_at,
+SELECT s.key, s.period::BIGINT AS period, make_timestamp(s.t0 + (s.period + 1) * 30000000) AS report_at,
        coalesce(tot.total, 0)::BIGINT AS total
 FROM spine s LEFT JOIN tot USING (key, t0, period)
 """
 
 
-def skew_job(spark: SparkSession, root: str, salts: int = 100, period_seconds: int = 30) -> tuple[DataFrame, DataFrame]:
-    """The skew job end to end: salted window sums, then the periodic per-key report."""
-    return salted_window_sums(spark, root, salts), periodic_key_totals(spark, root, period_seconds)
-
-
 # ---------------------------------------------------------------- relative periods
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)

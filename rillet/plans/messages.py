@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.parsing import parse_view_lines
+from rillet.operators.parsing import parse_keyed_json, parse_view_lines
 from rillet.operators.windows import explode_sliding_ms
 from rillet.sources.kafka import decode_records, distinct_records, utf8_text
 from rillet.sources.tables import read_table
@@ -85,6 +85,52 @@ def kv_last_write_sink(spark: SparkSession, root: str) -> DataFrame:
     return last_writes(consumed_records(spark, root))
 
 
+def consumer_offset_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition, where the consumer stands and how many records it read again or missed."""
+    offsets = consumed_records(spark, root).groupBy("topic", "partition", "offset").agg(F.count("*").alias("reads"))
+    ends = offsets.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("next_offset"), F.count("*").alias("records"), F.sum(F.col("reads") - 1).alias("rereads")
+    )
+    return ends.withColumn("missing", F.col("next_offset") - F.col("first_offset") - F.col("records"))
+
+
+CONSUMER_OFFSET_AUDIT_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset, count(DISTINCT "offset") AS records,
+       count(*) - count(DISTINCT "offset") AS rereads, max("offset") + 1 - min("offset") - count(DISTINCT "offset") AS missing
+FROM kafka_messages GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- keyed JSON table
+
+def keyed_json_changes(records: DataFrame, topic: str = KEYED_JSON_TOPIC) -> DataFrame:
+    """The topic's keyed records with their typed fields, ``deleted`` (a null value) and the ``reason`` of rejected values."""
+    rows = records.where((F.col("topic") == topic) & F.col("key").isNotNull()).select(
+        utf8_text("key").alias("key"), utf8_text("value").alias("value"), "timestamp", "partition", "offset"
+    )
+    return parse_keyed_json(rows).withColumn("deleted", F.col("value").isNull())
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Each key's last change by timestamp, partition and offset; rejected values change nothing."""
+    if "reason" in changes.columns:
+        changes = changes.where("reason IS NULL")
+    row = F.struct("id", "ip", "date_text", "deleted", "timestamp", "partition", "offset")
+    return changes.groupBy("key").agg(F.max_by(row, F.struct("timestamp", "partition", "offset")).alias("row")).select("key", "row.*")
+
+
+def keyed_json_upsert_table(spark: SparkSession, root: str) -> DataFrame:
+    """The typed table that keyed JSON messages leave: a message replaces its key's row, an empty one deletes it."""
+    last = last_changes(keyed_json_changes(consumed_records(spark, root)))
+    return last.where("NOT deleted").select("key", "id", "ip", "date_text", "partition", "offset")
+
+
+def keyed_json_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed JSON messages that change nothing, with the reason."""
+    rejected = keyed_json_changes(consumed_records(spark, root)).where("reason IS NOT NULL")
+    return rejected.select("partition", "offset", "key", "value", "reason").dropDuplicates(["partition", "offset"])
+
+
 def kafka_views_sliding_counts(spark: SparkSession, root: str, size_ms: int = 3000, slide_ms: int = 2000) -> DataFrame:
     """Views per product in 3 s windows sliding by 2 s from view messages; no row is dropped as late."""
     records = distinct_records(

@@ -460,15 +460,19 @@ def running_filter_distinct(spark: SparkSession, root: str, capacity: int = 10_0
     )
 
 
-def first_seen_views(spark: SparkSession, root: str, ttl_hours: int = 24) -> DataFrame:
-    """Drop re-sent views: a payload is forgotten ``ttl_hours`` after its last copy."""
-    views = product_views(spark, root)
+def with_resent(views: DataFrame, ttl_hours: int = 24) -> DataFrame:
+    """Mark as ``resent`` each view whose payload last arrived less than ``ttl_hours`` before."""
     payload = ["product_id", "user_name", "event_type", "event_time"]
     scanned = ordered_scan(views, payload, ["seq"], {"__prev": previous_value(["seq"], ["arrived_at"])},
                            exclusive=True)
     prev_at = F.col("__prev.arrived_at")
     repeat = prev_at.isNotNull() & (prev_at > F.col("arrived_at") - F.expr(f"INTERVAL {ttl_hours} HOURS"))
-    return scanned.where(~repeat).select(*views.columns)
+    return scanned.select(*views.columns, repeat.alias("resent"))
+
+
+def first_seen_views(spark: SparkSession, root: str, ttl_hours: int = 24) -> DataFrame:
+    """Drop re-sent views: a payload is forgotten ``ttl_hours`` after its last copy."""
+    return with_resent(product_views(spark, root), ttl_hours).where("NOT resent").drop("resent")
 
 
 FIRST_SEEN_VIEWS_SQL = """

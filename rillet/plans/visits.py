@@ -291,6 +291,40 @@ SELECT seq, user, row_number() OVER (PARTITION BY user, epoch ORDER BY seq)::BIG
 """
 
 
+# ---------------------------------------------------------------- sessions
+
+def visit_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits grouped into sessions, split where ``gap_minutes`` or more pass without a visit."""
+    rows = visits(spark, root).where("user IS NOT NULL").select(F.unix_seconds("visit_time").alias("second"), "visit_time", "seq", "user", "url")
+    # The visits of a user with very many are cut by day; a session may still go on from one day to the next.
+    order, width = ["second", "visit_time", "seq"], 86_400
+    before = ordered_scan(rows, ["user"], order, {"before": previous_value(order, [])}, exclusive=True, bucket_width=width)
+    goes_on = F.col("visit_time") < F.col("before.visit_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    starts = before.withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.struct("visit_time", "seq"))).drop("before")
+    sessions = ordered_scan(starts, ["user"], order, {"session": Agg("max", F.col("start"))}, bucket_width=width)
+    at, page = F.struct("visit_time", "seq"), F.struct("url")
+    found = sessions.groupBy("user", "session").agg(
+        F.min("visit_time").alias("session_start"), F.max("visit_time").alias("session_end"), F.count("*").alias("visits"),
+        F.count_distinct("url").alias("pages"), F.min_by(page, at).alias("entry"), F.max_by(page, at).alias("exit"),
+    )
+    return found.select("user", "session_start", "session_end", "visits", "pages", F.col("entry.url").alias("entry_url"), F.col("exit.url").alias("exit_url"))
+
+
+VISIT_SESSIONS_SQL = """
+WITH p AS (
+  SELECT *, lag(visit_time) OVER w AS before FROM url_visits WHERE user IS NOT NULL WINDOW w AS (PARTITION BY user ORDER BY visit_time, seq)
+), s AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR visit_time - before >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user ORDER BY visit_time, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM p
+)
+SELECT user, min(visit_time) AS session_start, max(visit_time) AS session_end, count(*)::BIGINT AS visits,
+       count(DISTINCT url)::BIGINT AS pages, (list(url ORDER BY visit_time, seq))[1] AS entry_url,
+       (list(url ORDER BY visit_time, seq))[-1] AS exit_url
+FROM s GROUP BY user, n
+"""
+
+
 # ---------------------------------------------------------------- calendar series
 
 def series_dates(begin: str, end: str, unit: str, step: int):
@@ -327,7 +361,7 @@ def user_day_spine(spark: SparkSession, root: str, unit: str = "day", step: int
     """Gap-free series of dates per user from first to last visit, with visits per step.
 
     A series date counts the user's visits from that date up to the next series
-    date; the last counts its own date only.  Visit days and series dates are
+    date; the last counts all that follow.  Visit days and series dates are
     merged per user and each visit day is credited to the latest series date
     at or before it.  Rows per user are bounded by the days spanned, so the
     per-user window never grows with traffic.
@@ -336,18 +370,14 @@ def user_day_spine(spark: SparkSession, root: str, unit: str = "day", step: int
     per_day = dated.groupBy("user", "day").agg(F.count(F.lit(1)).alias("n"))
     ranges = per_day.groupBy("user").agg(F.min("day").alias("begin"), F.max("day").alias("end"))
     series = ranges.select("user", F.explode(series_dates("begin", "end", unit, step)).alias("day"))
-    last = series.groupBy("user").agg(F.max("day").alias("__last"))
     merged = series.select("user", "day", F.lit(0).alias("__kind"), F.lit(0).cast("long").alias("n")).unionByName(
         per_day.select("user", "day", F.lit(1).alias("__kind"), "n")
     )
     w = Window.partitionBy("user").orderBy("day", "__kind").rowsBetween(Window.unboundedPreceding, 0)
     credited = merged.select(
-        "user", "__kind", "n", "day", F.max(F.when(F.col("__kind") == 0, F.col("day"))).over(w).alias("__slot")
-    ).join(last, "user")
-    in_range = credited.where(
-        (F.col("__kind") == 0) | ((F.col("__slot") < F.col("__last")) | (F.col("day") == F.col("__last")))
+        "user", "n", F.max(F.when(F.col("__kind") == 0, F.col("day"))).over(w).alias("__slot")
     ).where(F.col("__slot").isNotNull())
-    return in_range.groupBy("user", F.col("__slot").alias("day")).agg(F.sum("n").cast("long").alias("visits"))
+    return credited.groupBy("user", F.col("__slot").alias("day")).agg(F.sum("n").cast("long").alias("visits"))
 
 
 USER_DAY_SPINE_SQL = """

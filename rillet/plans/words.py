@@ -10,6 +10,8 @@ skew-safe ordered scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,15 @@ def word_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "word_lines")
 
 
+def running_counts(lines: DataFrame, scan: Callable[..., DataFrame] = ordered_scan) -> DataFrame:
+    """Running counts of the words of lines; ``scan`` may carry on from earlier lines."""
+    counted = scan(tokens(lines.select("line_no", "line")), ["word"], ["line_no", "pos"], {"count": Agg("count", F.lit(1))})
+    return counted.select("word", "line_no", F.col("pos").cast("int").alias("pos"), "count")
+
+
 def running_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """At each token, how often that exact word has occurred so far (by line, then position)."""
-    toks = tokens(word_lines(spark, root).select("line_no", "line"))
-    counted = ordered_scan(toks, ["word"], ["line_no", "pos"], {"count": Agg("count", F.lit(1))})
-    return counted.select("word", "line_no", F.col("pos").cast("int").alias("pos"), "count")
+    return running_counts(word_lines(spark, root))
 
 
 _TOKENS_SQL = """

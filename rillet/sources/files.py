@@ -49,12 +49,13 @@ def text_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     return reader.load(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """Typed CSV with a declared schema."""
+def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", escaped: bool = False) -> DataFrame:
+    """Typed CSV with a declared schema; ``escaped`` for files that ``write_csv`` wrote, whose texts hold ``ESCAPES``."""
     reader = spark.read.schema(schema).option("sep", sep).option("header", "false")
     for key, value in EXACT_CSV.items():
         reader = reader.option(key, value)
-    return _replaced(reader.csv(path), [(b, a) for a, b in reversed(ESCAPES.items())])
+    rows = reader.csv(path)
+    return _replaced(rows, [(b, a) for a, b in reversed(ESCAPES.items())]) if escaped else rows
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:

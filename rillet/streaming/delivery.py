@@ -4,9 +4,9 @@
   offset) is kept as the stream's state.  Each batch sets the keys it touched
   to that value, with one client per task, so an older write that arrives late
   changes nothing; a replayed batch sets the same values again.
-* ``alert_delivery_stream``: each batch of alert rows posted as chat messages
-  with idempotency keys, so a receiver can drop the repeats a retried batch
-  sends.
+* ``alert_delivery_stream``: each batch of alert rows posted as chat messages.
+  Posted alerts are logged beside the checkpoint, so a retried batch posts
+  only what is not in the log.
 """
 
 from __future__ import annotations
@@ -51,6 +51,6 @@ def alert_delivery_stream(alerts: DataFrame, transport_factory: Callable[[], Ale
     """Start posting each alert of a stream as a chat message."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        post_host_alerts(batch, transport_factory, endpoint)
+        post_host_alerts(batch, transport_factory, endpoint, log=f"{checkpoint}-delivered")
 
     return _start(alerts, each, checkpoint, available_now, trigger_seconds)

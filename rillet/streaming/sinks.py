@@ -48,6 +48,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def version_numbers(spark: SparkSession, path: str) -> list[int]:
     """Committed versions under ``path`` (folders ``v=<n>`` holding ``_SUCCESS``)."""
     fs, hpath = _hadoop_fs(spark, path)

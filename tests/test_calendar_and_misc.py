@@ -49,10 +49,12 @@ def test_spine_credits_visits_to_series_dates(spark, tmp_path):
     from rillet.plans.visits import user_day_spine
 
     weekly = {(r.user, r.day): r.visits for r in user_day_spine(spark, root, unit="week", step=7).collect()}
-    # u: series 03-02, 03-09, 03-16; the last covers its own date only, so the 03-20 visit is not counted.
-    # v: the series is only Monday 03-02, which is also the last date, so the Thursday visit is not counted.
-    assert weekly == {("u", D(2026, 3, 2)): 1, ("u", D(2026, 3, 9)): 2, ("u", D(2026, 3, 16)): 0,
-                      ("v", D(2026, 3, 2)): 0}
+    # The last date of a series counts all visits from then on.
+    assert weekly == {("u", D(2026, 3, 2)): 1, ("u", D(2026, 3, 9)): 2, ("u", D(2026, 3, 16)): 1,
+                      ("v", D(2026, 3, 2)): 1}
+    for unit in ("day", "week", "month"):
+        found = user_day_spine(spark, root, unit=unit).groupBy("user").agg(F.sum("visits").alias("n")).collect()
+        assert {r.user: r.n for r in found} == {"u": 4, "v": 1}
     daily = {(r.user, r.day): r.visits for r in user_day_spine(spark, root).collect()}
     assert len([k for k in daily if k[0] == "u"]) == 17 and daily[("u", D(2026, 3, 12))] == 2
     assert daily[("u", D(2026, 3, 13))] == 0 and ("v", D(2026, 3, 5)) in daily

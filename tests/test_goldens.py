@@ -17,6 +17,7 @@ from rillet.operators.changelog import (
 )
 from rillet.operators.ordered import Agg, ordered_scan
 from rillet.operators.timers import consecutive_failure_alerts, periodic_totals
+from rillet.plans.keyed import salted_sums
 from rillet.plans.students import TRAIL_HEAD, TRAIL_SEP, weight_text
 from rillet.plans.visits import daily_lowest_snapshots, lowest_counts, occurrence_numbers, snapshot_changes
 
@@ -100,10 +101,11 @@ def test_alert_timer_rules(spark):
 
 
 def test_periodic_totals_example(spark):
-    df = spark.createDataFrame([("k", 1, 5), ("k", 2, 20), ("k", 4, 70)], "key string, value long, sec long").select(
-        "key", "value", F.timestamp_seconds("sec").alias("t"))
-    got = periodic_totals(df, "key", "value", "t", period_seconds=30).orderBy("period").collect()
-    assert [(r.period, int(r.report_at.timestamp()), r.total) for r in got] == [(0, 35, 3), (1, 65, 0), (2, 95, 4)]
+    df = spark.createDataFrame([(1, "k", 1, 5), (2, "k", 2, 20), (3, "k", 4, 70)], "seq long, key string, value long, sec long").select(
+        "seq", "key", "value", F.timestamp_seconds("sec").alias("arrived_at"))
+    # Window sums arrive at 10, 30 and 80 s.
+    got = periodic_totals(salted_sums(df), "key", "total", "window_end", period_seconds=30).orderBy("period").collect()
+    assert [(r.period, int(r.report_at.timestamp()), r.total) for r in got] == [(0, 40, 3), (1, 70, 0), (2, 100, 4)]
 
 
 def test_occurrence_example(spark):

@@ -39,7 +39,18 @@ def test_csv_keeps_line_ends_and_null_like_text(spark):
     rows = [("a\r", 1), ("\\N", 2), (None, 3), ("", 4), ("x\ny\\r,\"q\"", 5), (" s ", 6)]
     path = scratch_path(spark, "csv")
     write_csv(spark.createDataFrame(rows, "t string, n int"), path)
-    assert sorted(map(tuple, read_csv(spark, path, "t string, n int").collect()), key=lambda r: r[1]) == rows
+    assert sorted(map(tuple, read_csv(spark, path, "t string, n int", escaped=True).collect()), key=lambda r: r[1]) == rows
+
+
+def test_csv_of_others_is_read_as_it_is(spark, tmp_path):
+    (tmp_path / "paths.csv").write_text("C:\\reports\\new,1\n")
+    assert read_csv(spark, str(tmp_path), "t string, n int").first().t == "C:\\reports\\new"
+
+
+def test_rejected_bodies_are_parsed_once(spark):
+    rejects = parse_student_json(spark.createDataFrame([("{",)], "body string")).where("reason IS NOT NULL")
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
 
 
 def test_full_width_spaces_are_blank(spark):

@@ -24,7 +24,7 @@ def test_csv_round_trip_keeps_text_exact(spark):
     df = spark.createDataFrame(rows, "bank string, statusNum bigint")
     path = os.path.join(scratch(), "csv")
     write_csv(df, path)
-    back = read_csv(spark, path, "bank STRING, status BIGINT")
+    back = read_csv(spark, path, "bank STRING, status BIGINT", escaped=True)
     assert sorted(back.collect(), key=str) == sorted([tuple(r) for r in rows], key=str)
 
 
