@@ -21,6 +21,8 @@ from rillet.sources.tables import read_table
 
 #: Labelled text per language: the starts of so many documents, so many characters in all.
 TRAIN_DOCS, TRAIN_CHARS = 200, 32_000
+#: Characters of all languages together; with more than 32 languages, each has less.  A character takes about 400 bytes in every task.
+ALL_CHARS = 32 * TRAIN_CHARS
 #: Distinct characters that are told apart; all rarer ones count as one that no phrase goes across.
 ALPHABET = 63
 #: Texts are parsed in blocks of so many characters, side by side.
@@ -63,10 +65,14 @@ class Parser:
     """Counts the phrases that texts need in each language."""
 
     def __init__(self, samples: dict[str, str]):
-        """``samples``: text of each language; all are cut to one length, so that none knows more phrases for its size."""
+        """``samples``: text of each language."""
         self.languages = sorted(samples)
-        length = min(map(len, samples.values()), default=0)
-        letters = np.concatenate([points(samples[x].lower())[:length] for x in self.languages]) if samples else np.zeros(0, np.uint32)
+        length = min(TRAIN_CHARS, ALL_CHARS // max(len(samples), 1))
+        samples = {x: samples[x][:length].lower() for x in self.languages}
+        letters = np.concatenate([points(samples[x]) for x in self.languages]) if samples else np.zeros(0, np.uint32)
+        # The longest match grows with the logarithm of the text it is looked for in, so phrases count less where that is short.
+        sizes = np.log([max(len(samples[x]), 2) for x in self.languages])
+        self.weights = sizes / sizes.max() if samples else sizes
         found, counts = np.unique(letters, return_counts=True)
         self.numbers = np.full(1 << 16, ALPHABET, np.uint8)
         self.numbers[found[np.argsort(-counts, kind="stable")][:ALPHABET]] = np.arange(min(len(found), ALPHABET))
@@ -77,7 +83,7 @@ class Parser:
                 self.numbers[ord(c)] = self.numbers[ord(low)]
         self.tables = []
         for x in self.languages:
-            moves = suffix_automaton(self.numbers[points(samples[x].lower())[:length]].tolist())
+            moves = suffix_automaton(self.numbers[points(samples[x])].tolist())
             # Where a phrase can't go on, the next starts with the same character: its state, marked by the lowest bit.
             width = ALPHABET + 1
             again = np.array([moves[0].get(c, 0) * width << 1 | 1 for c in range(width)], np.int32)
@@ -89,7 +95,7 @@ class Parser:
             self.tables.append(table.ravel())
 
     def phrases(self, codes: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
-        """Phrases per language (row) and text, of blocks of codes (rows, padded by 255) of the texts ``doc``."""
+        """Weighted phrases per language (row) and text, of blocks of codes (rows, padded by 255) of the texts ``doc``."""
         columns = np.ascontiguousarray(codes.T)
         inside = columns != 255
         columns = np.where(inside, columns, 0).astype(np.int32)
@@ -101,7 +107,7 @@ class Parser:
                 state = table[state + step]
                 count += (state & 1) * there
                 state >>= 1
-            out[k] = np.bincount(doc, count, texts)
+            out[k] = np.bincount(doc, count, texts) * self.weights[k]
         return out
 
 
@@ -144,10 +150,11 @@ def language_scores(
     """
     spark = docs.sparkSession
     known = docs.where(f"`{lang_col}` IS NOT NULL AND `{text_col}` IS NOT NULL AND ({usable})")
-    by_hash = Window.partitionBy("lang").orderBy("draw", "id")
+    by_hash = Window.partitionBy("lang").orderBy("short", "draw", "id")
     sample = (
         known.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.left(text_col, F.lit(2 * TRAIN_CHARS // TRAIN_DOCS)).alias("text"))
-        .where("length(text) >= 200")
+        # Short texts only where a language has too few others.
+        .withColumn("short", F.length("text") < 200)
         .withColumn("draw", F.xxhash64("id"))
         .withColumn("number", F.row_number().over(by_hash))
         .where(F.col("number") <= TRAIN_DOCS)
@@ -156,7 +163,7 @@ def language_scores(
     texts: dict[str, str] = {}
     for row in sample.select("lang", "text").toLocalIterator():
         texts[row.lang] = texts.get(row.lang, "") + row.text + "\n"
-    parser = spark.sparkContext.broadcast(Parser({k: v[:TRAIN_CHARS] for k, v in texts.items()}))
+    parser = spark.sparkContext.broadcast(Parser(texts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,8 @@
 """Main text of web pages by line-block distribution.
 
 Markup is cut away and each block element becomes a line.  Sums of line lengths
-over a sliding window jump up where the article starts and drop where it ends;
-what stands between the two, and in the same element, is the article.
+over a sliding window jump up where text starts and drop where it ends.  What
+stands between the two shows which element of the page is the article.
 """
 
 from __future__ import annotations
@@ -47,30 +47,52 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words that may stand beside a mark in such a name; any other word makes it a name of its own, as in has-sidebar or search-engines.
+LAYOUT = frozenset(
+    """area article bar block blog body bottom box button buttons card column container content footer form global group header icons inner
+    item items left link links list main media outer page panel post posts primary right row secondary section site slot top unit wrap
+    wrapper zone""".split()
+)
+#: Elements that hold lines but no sections.
+LINES = frozenset("p li h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl dt dd tr td th header".split())
 
 
 def marked(attributes: str) -> bool:
     """Whether class, id or role names something around the article."""
-    return any(part.lower() in MARKS for found in NAMES.findall(attributes) for part in PARTS.findall("".join(found)))
-
-
-def lines(page: str) -> list[tuple[str, int]]:
-    """The page's lines outside the elements around the article, each with the number of the element that it belongs to.
-
-    That is the nearest ``article`` or ``main``, or else the parent of the
-    line's own element.
-    """
-    found: list[tuple[str, int]] = []
-    # Open elements: name, whether its text counts, number of the element that its lines belong to, whether that is an article.
-    stack: list[tuple[str, bool, int, bool]] = [("", True, 0, False)]
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).split():
+            words = {part.lower() for part in PARTS.findall(name)}
+            if words & MARKS and words <= MARKS | LAYOUT:
+                return True
+    return False
+
+
+class Outline:
+    """The lines of a page and the elements that hold them."""
+
+    def __init__(self) -> None:
+        #: Each line with the number of the nearest element that can hold sections, or of its article.
+        self.lines: list[tuple[str, int]] = []
+        #: For each such element: the one around it, and its name.
+        self.above, self.names = {0: 0}, {0: "body"}
+        #: Articles, and whether the page marks them as something else, such as a comment.
+        self.articles: dict[int, bool] = {}
+
+
+def outline(page: str) -> Outline:
+    """Read a page's lines, without those of menus, forms and whatever else stands around an article."""
+    out = Outline()
+    # Open elements: name, whether its text never counts, whether a mark leaves it out, the element that holds its lines.
+    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
     pieces: list[str] = []
-    number, at = 0, 0
+    at = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and stack[-1][1]:
-            found.append((text, stack[-1][2]))
+        _, never, left_out, home = stack[-1]
+        if text and not never and not left_out:
+            out.lines.append((text, home))
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -94,43 +116,76 @@ def lines(page: str) -> list[tuple[str, int]]:
             # An open paragraph or list item ends where the next block starts.
             if stack[-1][0] == "p" or name == stack[-1][0] == "li":
                 stack.pop()
-            _, counts, home, article = stack[-1]
-            number += 1
-            whole = name in ("article", "main")
-            outside = name in AROUND.split() or name == "header" and not article
-            counts = counts and not outside and (name in ("html", "body") or not marked(token[4]))
-            holds_lines = name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "ul", "ol", "dl", "dt", "dd", "tr", "td", "th", "header")
-            stack.append((name, counts, home if article or holds_lines and not whole else number, article or whole))
+            _, never, left_out, home = stack[-1]
+            never = never or name in AROUND.split() or name == "header" and home not in out.articles
+            mark = name not in ("html", "body") and marked(token[4])
+            inside = home in out.articles and out.names[home] == "article"
+            if name in ("article", "main") and not (inside and not mark):
+                # No mark drops an article; one that has or stands in a mark is taken if there is no other.
+                number = len(out.above)
+                out.above[number], out.names[number], out.articles[number] = home, name, mark or left_out
+                home, left_out = number, False
+            else:
+                left_out = left_out or mark
+                if home not in out.articles and name not in LINES:
+                    number = len(out.above)
+                    out.above[number], out.names[number] = home, name
+                    home = number
+            stack.append((name, never, left_out, home))
     pieces.append(page[at:])
     end_line()
-    return found
+    return out
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, one line for each block; empty if there is none."""
-    found = lines(page or "")
-    if not found:
-        return ""
-    sizes = [len(text) for text, _ in found]
-    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
-    # Runs from each surge to the next dive, by the text in them.
-    runs, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total >= SURGE and start is None:
+def surging(sizes: list[int]) -> list[int]:
+    """For each line, the text of the run between a surge and the next dive that it is in; 0 outside of runs."""
+    runs, start = [0] * len(sizes), None
+    for i in range(len(sizes) + 1):
+        high = i < len(sizes) and sum(sizes[i : i + WINDOW]) >= SURGE
+        if high and start is None:
             start = i
-        elif total < SURGE and start is not None:
-            runs.append((sum(sizes[start:i]), -start, i))
+        elif not high and start is not None:
+            runs[start:i] = [sum(sizes[start:i])] * (i - start)
             start = None
-    if runs:
-        _, start, end = max(runs)
-        start = -start
-    else:
-        start = sums.index(max(sums))
-        end = start + 1
-    # The article also has the short lines of the elements that hold its long ones.
-    longest = max(sizes[start:end])
-    homes = {home for (_, home), size in zip(found[start:end], sizes[start:end]) if 4 * size >= min(longest, SURGE)}
-    return "\n".join(text for text, home in found if home in homes)
+    return runs
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, one line for each block; empty if there is none.
+
+    An ``article`` or ``main`` element is taken whole, and nothing else with it;
+    of several, the one with the most text in runs.  On other pages it is the
+    element with the longest run, or, if its neighbours have runs too, the
+    element around them.
+    """
+    out = outline(page or "")
+    if not out.lines:
+        return ""
+    sizes = [len(text) for text, _ in out.lines]
+    runs = surging(sizes)
+    held: dict[int, list[int]] = {}
+    for (_, home), size, run in zip(out.lines, sizes, runs):
+        total = held.setdefault(home, [0, 0])
+        total[0] += size if run else 0
+        total[1] += size
+    articles = [home for home in held if home in out.articles]
+    if articles:
+        best = max(articles, key=lambda home: (not out.articles[home], *held[home], -home))
+        return "\n".join(text for text, home in out.lines if home == best)
+    if not any(runs):
+        runs = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
+    best = out.lines[max(range(len(runs)), key=lambda i: (runs[i], sizes[i], -i))][1]
+    around = out.above[best]
+    beside = any(home != best and held[home][0] and out.above[home] == around for home in held)
+    if beside and (out.names[best] == "section" or out.names[around] not in ("html", "body")):
+        best = around
+
+    inside = {best}
+    # Elements are numbered from the outside in.
+    for home, above in out.above.items():
+        if above in inside:
+            inside.add(home)
+    return "\n".join(text for text, home in out.lines if home in inside)
 
 
 def extracted_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:

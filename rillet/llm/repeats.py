@@ -24,6 +24,8 @@ from rillet.sources.tables import read_table
 LENGTH = 400
 #: An anchor is chosen by this share of a string's length: a longer one gives fewer false finds, a shorter one fewer anchors.
 SHARE = 3
+#: Text that repeats itself at up to so many bytes is one span, whatever its length.
+MOST_PERIOD = 32
 #: Suffixes that are compared at once; more if one anchor has more.
 CHUNK = 20_000
 LARGEST = np.uint64(np.iinfo(np.uint64).max)
@@ -64,6 +66,34 @@ def anchors(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndar
     return chosen, hashes[chosen]
 
 
+def periodic_stretches(places: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Long stretches that repeat themselves every few bytes, such as rules of dashes: ``(anchors to keep, starts, ends)``.
+
+    Equal anchors a short way apart show such a stretch.  All strings of
+    ``length`` in it start again one period on or back, so it is a span.  Its
+    inner anchors all have the same surroundings; one stays, for strings
+    elsewhere that are part of such a stretch too.
+    """
+    gram = length // SHARE
+    keep = np.ones(len(places), bool)
+    if len(places) < 2:
+        return keep, places[:0], places[:0]
+    step = np.diff(places)
+    linked = (hashes[1:] == hashes[:-1]) & (step <= min(MOST_PERIOD, gram))
+    linked[1:] &= (step[1:] == step[:-1]) | ~linked[:-1]
+    first = np.flatnonzero(np.concatenate([[True], ~linked]))
+    last = np.append(first[1:], len(places)) - 1
+    period = step[np.minimum(first, len(step) - 1)]
+    starts, ends = places[first], places[last] + gram
+    long = (last > first) & (ends - starts >= length + 2 * period)
+    group = np.cumsum(np.concatenate([[True], ~linked])) - 1
+    inner = long[group] & (places >= starts[group] + length - gram) & (places <= ends[group] - length)
+    keep[inner] = False
+    at = np.flatnonzero(inner)
+    keep[at[np.unique(group[at], return_index=True)[1]]] = True
+    return keep, starts[long], ends[long]
+
+
 class Run:
     """A sorted run of equally long strings, front-coded."""
 
@@ -206,9 +236,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             rows = batch.column(0).to_numpy()
             for first, offsets, data in text_pieces(batch.column(1)):
                 places, hashes = anchors(offsets, data, length)
+                keep, starts, ends = periodic_stretches(places, hashes, length)
+                # A stretch is a row without a hash.
+                hashes = pa.array(np.append(hashes[keep].view(np.int64), np.zeros(len(starts), np.int64)), mask=np.arange(keep.sum() + len(starts)) >= keep.sum())
+                places, ends = np.append(places[keep], starts), np.append(np.zeros(keep.sum(), np.int64), ends)
                 doc = np.searchsorted(offsets, places, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(rows[first + doc]), pa.array((places - offsets[doc]).astype(np.int32))], ["hash", "row", "place"]
+                    [hashes, pa.array(rows[first + doc]), pa.array((places - offsets[doc]).astype(np.int32)), pa.array((ends - offsets[doc]).astype(np.int32))],
+                    ["hash", "row", "place", "end"],
                 )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,8 +306,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         if strings:
             yield spans()
 
-    found = stored(texts.select("row", "text").mapInArrow(find, "hash long, row long, place int"), "anchors")
-    twice = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    found = stored(texts.select("row", "text").mapInArrow(find, "hash long, row long, place int, end int"), "anchors")
+    stretches = found.where("hash IS NULL").select("row", F.col("place").cast("long").alias("start"), F.col("end").cast("long").alias("end"))
+    twice = found.where("hash IS NOT NULL").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = (
         found.join(twice, "hash", "left_semi")
@@ -280,7 +316,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         .groupBy("row").agg(F.collect_list("at").alias("places"))
     )
     runs = texts.select("row", "text").join(places, "row").select("row", "text", "places").mapInArrow(sort, "part int, size long, run binary, notes binary")
-    spans = stored(runs.repartition(parts, "part").mapInArrow(merge, "row long, start long, end long").distinct(), "repeats")
+    spans = stored(runs.repartition(parts, "part").mapInArrow(merge, "row long, start long, end long").union(stretches).distinct(), "repeats")
     spans = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("pieces"))
     joined = F.expr("""
         aggregate(pieces, cast(array() AS array<struct<start: bigint, end: bigint>>), (done, x) ->

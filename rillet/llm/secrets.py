@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import unicodedata
 from collections import deque
 from collections.abc import Iterable, Iterator
 
@@ -166,10 +167,16 @@ def scan(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[bytes, list[tu
         yield text, sorted(found), runs
 
 
+def in_word(beside: str) -> bool:
+    """Whether a character beyond ASCII makes one word with Latin letters beside it, as accented letters do and quotes or ideographs don't."""
+    return beside > "\x7f" and unicodedata.category(beside) in ("Lu", "Ll", "Lt", "Lm", "Mn", "Mc")
+
+
 def unnamed(text: bytes, found: list[tuple], runs: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Runs that stand apart from words in other letters and from all named credentials."""
     for a, b in runs:
-        if text[a - 1 : a] < b"\x80" and text[b : b + 1] < b"\x80" and not any(s < b and a < e for s, _, e, _ in found):
+        before, after = text[max(a - 4, 0) : a].decode("utf-8", "ignore")[-1:], text[b : b + 4].decode("utf-8", "ignore")[:1]
+        if not in_word(before) and not in_word(after) and not any(s < b and a < e for s, _, e, _ in found):
             yield a, b
 
 
@@ -186,13 +193,16 @@ def learned(docs: DataFrame, id_col: str, text_col: str) -> tuple[list[Automaton
                     formats += [v.translate(CLASSES) for _, v in own]
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(formats, pa.binary())], ["kind", "format"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.xxhash64(id_col).alias("draw"), F.col(text_col).alias("text"))
     low = F.lower("text")
     named = F.contains("text", F.lit("AKIA"))
     for name in NAMES:
         named = named | F.contains(low, F.lit(name.decode()))
-    take = lambda some: rows.where(some).orderBy(F.xxhash64("id"), "id").limit(TRAIN_DOCS).select("text")
-    sample = stored(take(named).union(take(~named)).mapInArrow(values, "kind int, format binary"), "secret-formats")
+    # The texts are read again for the sample, so that only hashes are sorted.
+    draws = stored(rows.select("draw", F.coalesce(named, F.lit(False)).alias("named")), "draws")
+    last = lambda some: draws.where(some).orderBy("draw").limit(TRAIN_DOCS).agg(F.max("draw")).first()[0]
+    chosen = F.when(named, F.col("draw") <= F.lit(last("named"))).otherwise(F.col("draw") <= F.lit(last("NOT named")))
+    sample = stored(rows.where(chosen).select("text").mapInArrow(values, "kind int, format binary"), "secret-formats")
     kept = [
         [r[0] for r in sample.where(F.col("kind") == k).orderBy(F.xxhash64("format"), "format").limit(TRAIN_VALUES).select("format").collect()]
         for k in (0, 1, 2, len(KINDS))

@@ -109,6 +109,27 @@ def test_repeats_against_brute_force(spark, length):
     rng = random.Random(length)
     parts = [prose(rng, length // 3, "ab") for _ in range(4)]
     texts = [*ODD, *("".join(rng.choices(["a", "é", " ", *parts], k=6)) for _ in range(25)), "ab" * length, "z" * (2 * length)]
+    check_repeats(spark, texts, length)
+
+
+@pytest.mark.parametrize("length", [30, 100])
+def test_repeats_in_periodic_texts(spark, length):
+    rng = random.Random(length)
+    rule = lambda: (rng.choice(["-", "=-", "abc", "0123456789"]) * 4 * length)[rng.randint(0, 9) :][: rng.choice([length - 1, length, length + 1, length + 5, 3 * length])]
+    texts = [prose(rng, rng.randint(0, length // 2), "ab") + rule() + rng.choice(["", "x", rule(), prose(rng, 9)]) for _ in range(60)]
+    # Each character once, so that only the others decide.
+    check_repeats(spark, [*texts, "#" * length, "x" + "~" * (length + 1), "+" * (length + 2)], length)
+
+
+def test_long_rule_has_few_anchors():
+    text = np.full(3_000_000, ord("-"), np.uint8)
+    places, hashes = repeats.anchors(np.array([0, len(text)]), text, 400)
+    keep, starts, ends = repeats.periodic_stretches(places, hashes, 400)
+    assert keep.sum() < 1000 and (starts.tolist(), ends.tolist()) == ([0], [len(text)])
+
+
+def check_repeats(spark, texts, length):
+    """Spans equal those of a search for every string."""
     found = by_id(repeats.repeated_spans(frame(spark, texts), length))
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[k : k + length] for t in raw for k in range(len(t) - length + 1))
@@ -220,6 +241,9 @@ def test_secrets_base_patterns_and_learned_format(spark):
         want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 24]
         assert [(s.start, secrets.KINDS.index(s.kind), s.end) for s in found[i].spans if s.kind != "format"] == sorted(want)
     assert [(s.kind, s.start, s.end) for s in found[500].spans] == [("format", 5, 27)]
+    beside = ["“%s”", "\u00a0%s：", "密钥%s。", "é%s", "%sß"]
+    quoted = by_id(secrets.secret_spans(frame(spark, [*texts[:500], *(b % value(22) for b in beside)])))
+    assert [len(quoted[500 + i].spans) for i in range(5)] == [1, 1, 1, 0, 0]
     assert not any(s.kind == "format" for i in range(200, 500) for s in found[i].spans)
 
 
@@ -233,6 +257,12 @@ def test_languages_of_unseen_texts(spark):
     assert [found[1000 + i].lang_pred for i in range(30)] == [names[i % 3] for i in range(30)]
     assert [found[1030 + i].lang_pred for i in range(3)] == ["und"] * 3
     assert {r.lang_pred for r in languages.language_scores(more).collect()} == {"und"}
+    # A language with a few short texts is learned too, and doesn't harm the others.
+    few = frame(spark, [prose(rng, 12, "uvwxyz") for _ in range(4)], first=5000, lang=["dd"])
+    unseen = frame(spark, [prose(rng, 12, "uvwxyz") for _ in range(10)], first=6000, lang=[None])
+    found = by_id(languages.language_scores(docs.union(more).union(few).union(unseen)))
+    assert [found[1000 + i].lang_pred for i in range(30)] == [names[i % 3] for i in range(30)]
+    assert {found[6000 + i].lang_pred for i in range(10)} == {"dd"}
 
 
 def test_suffix_automaton_knows_every_substring():
