@@ -177,13 +177,13 @@ def ordered_scan(
 
 
 def continued_scan(df: DataFrame, before: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: dict[str, Agg], *,
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   exclusive: bool = False, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """``ordered_scan`` over rows that follow earlier ones.
 
     ``before`` has one row per key with what each aggregate had reached; the new
     rows must come later in ``order`` than those it covers.
     """
-    scanned = ordered_scan(df, keys, order, {f"__new_{n}": a for n, a in aggs.items()}, bucket_width=bucket_width)
+    scanned = ordered_scan(df, keys, order, {f"__new_{n}": a for n, a in aggs.items()}, exclusive=exclusive, bucket_width=bucket_width)
     key = F.struct(F.lit(0), *[F.col(k) for k in keys])
     earlier = before.select(key.alias("__before_key"), *[F.col(n).alias(f"__before_{n}") for n in aggs])
     joined = scanned.withColumn(_KEY, key).join(earlier, F.col(_KEY) == F.col("__before_key"), "left")

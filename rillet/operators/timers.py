@@ -27,19 +27,26 @@ def consecutive_failure_alerts(rows: DataFrame, key: str, status: str, clock: st
     event of its key is a cancel before its due time.  One row per surviving
     timer: key, ``armed_at``, ``alert_at``.
     """
-    with_prev = ordered_scan(rows, [key], [seq], {"__prev": previous_value([seq], [status])}, exclusive=True)
-    prev_status = F.col(f"__prev.{status}")
-    arm = (F.col(status) == down) & (prev_status == down)
-    cancel = (F.col(status) == up) & (prev_status == down)
-    events = with_prev.where(arm | cancel).select(
-        key, seq, clock, F.when(arm, F.lit("arm")).otherwise(F.lit("cancel")).alias("__event")
-    )
-    with_next = ordered_scan(events, [key], [seq], {"__next": next_value([seq], ["__event", clock])},
-                             exclusive=True, reverse=True)
+    with_prev = ordered_scan(rows, [key], [seq], {"previous": previous_value([seq], [status])}, exclusive=True)
+    timers = armed_timers(failure_events(with_prev, key, status, clock, seq, down, up), key, clock, seq, delay_seconds)
+    return timers.where("NOT cancelled").select(key, F.col(clock).alias("armed_at"), "alert_at")
+
+
+def failure_events(rows: DataFrame, key: str, status: str, clock: str, seq: str, down: str = "DEAD", up: str = "RUNNING") -> DataFrame:
+    """The rows that arm or cancel a timer, as ``event``; ``previous`` holds the status of the key's row before."""
+    after_down = F.col(f"previous.{status}") == down
+    event = F.when(after_down & (F.col(status) == down), "arm").when(after_down & (F.col(status) == up), "cancel")
+    return rows.select(key, seq, clock, event.alias("event")).where("event IS NOT NULL")
+
+
+def armed_timers(events: DataFrame, key: str, clock: str, seq: str, delay_seconds: int) -> DataFrame:
+    """Each timer with ``alert_at``, whether it is ``cancelled``, and whether it is the key's ``newest`` event, which a later one may still cancel."""
+    with_next = ordered_scan(events, [key], [seq], {"following": next_value([seq], ["event", clock])}, exclusive=True, reverse=True)
     due = F.col(clock) + F.expr(f"INTERVAL {delay_seconds} SECONDS")
-    cancelled = (F.col("__next.__event") == "cancel") & (F.col(f"__next.{clock}") < due)
-    survivors = with_next.where((F.col("__event") == "arm") & ~F.coalesce(cancelled, F.lit(False)))
-    return survivors.select(key, F.col(clock).alias("armed_at"), due.alias("alert_at"))
+    cancelled = (F.col("following.event") == "cancel") & (F.col(f"following.{clock}") < due)
+    return with_next.where("event = 'arm'").select(
+        key, seq, clock, due.alias("alert_at"), F.coalesce(cancelled, F.lit(False)).alias("cancelled"), F.col("following").isNull().alias("newest")
+    )
 
 
 def inactivity_reports(rows: DataFrame, key: str, ts_ms: str, seq: str, *, gap_ms: int = 9000) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.operators.lateness import lateness_class
+from rillet.operators.lateness import TOO_LATE, lateness_class
 from rillet.operators.ordered import prior_maximum
 from rillet.operators.windows import window_start_ms
+from rillet.plans.keyed import LATENESS_MS, WINDOW_MS, window_firings
 from rillet.streaming.sinks import read_version, version_numbers
 
 CARRY_SCHEMA = "max_ts bigint"
@@ -67,6 +68,40 @@ def classify_lateness_stream(stream: DataFrame, out: str, carry: str, checkpoint
     return writer.start()
 
 
+def fire_windows(batch: DataFrame, batch_id: int, out: str, *, size_ms: int = WINDOW_MS, lateness_ms: int = LATENESS_MS, delay_ms: int = 0,
+                 last: bool = False) -> None:
+    """Window totals of a batch of keyed values: each window's on-time total once it is final, and a corrected total for each allowed-late row.
+
+    Rows of windows that may still change are kept for the next batch, about
+    ``size_ms`` plus ``lateness_ms`` of them.  Firings go to
+    ``firings/batch_id=<n>``; ``last`` also fires the windows that are still open.
+    """
+    spark = batch.sparkSession
+    before = carried_maximum(spark, f"{out}/greatest", batch_id)
+    now = carry_maximum(batch, "ts_ms", before, f"{out}/greatest", batch_id)
+    wm = F.greatest(F.lit(before).cast("long"), F.col("earlier")) - F.lit(delay_ms)
+    new = prior_maximum(batch, "seq", "ts_ms", "earlier").select(
+        "seq", "key", "value", window_start_ms("ts_ms", size_ms).alias("window_start"), lateness_class(F.col("ts_ms"), wm, size_ms, lateness_ms).alias("class"), F.lit(True).alias("new")
+    )
+    versions = [v for v in version_numbers(spark, f"{out}/open") if v < batch_id]
+    kept = read_version(spark, f"{out}/open", versions[-1], new.schema) if versions else spark.createDataFrame([], new.schema)
+    rows = kept.withColumn("new", F.lit(False)).union(new).where(F.col("class") != TOO_LATE).persist()
+    final = F.col("window_start") + F.lit(size_ms - 1 + delay_ms)
+    passed = lambda mark, time: F.lit(False) if time is None else F.lit(time) >= mark
+    late = rows.where("new").select(F.col("seq").alias("late_seq"))
+    firings = window_firings(rows, size_ms)
+    on_time = firings.where((F.col("firing") == 0) & ~passed(final, before) & (F.lit(last) | passed(final, now)))
+    on_time.union(firings.join(late, "late_seq", "left_semi").select(*on_time.columns)).write.mode("overwrite").parquet(f"{out}/firings/batch_id={batch_id}")
+    rows.where(~passed(final + lateness_ms, now)).write.mode("overwrite").parquet(f"{out}/open/v={batch_id}")
+    rows.unpersist()
+
+
+def window_firing_query(stream: DataFrame, out: str, checkpoint: str, *, available_now: bool = False, **rules) -> StreamingQuery:
+    """Start firing the windows of a stream of keyed values; later batches must have larger ``seq``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, n: fire_windows(batch, n, out, **rules))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def window_sums_update_stream(rows: DataFrame, *, size: str = "10 seconds", delay_ms: int = 0,
                               lateness_ms: int = 2_000) -> DataFrame:
     """Cheaper approximation of the lateness job on a stream: per-key sums in

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from rillet.operators.timers import periodic_totals
 from rillet.plans import hosts, keyed, messages, students, words
 from rillet.plans.shopping import bought_pairs
-from rillet.streaming import keyed_json, periodic, running
+from rillet.streaming import keyed_json, periodic, running, timers
 from rillet.streaming.jobs import KAFKA_RECORD_SCHEMA
 from rillet.streaming.keyed_table import merge_keyed_batch, part_versions, read_keyed_table
+from rillet.streaming.lateness import fire_windows
 from rillet.streaming.sinks import run_to_end
 from test_sinks import FileTransport
 
@@ -125,6 +126,26 @@ def test_periodic_totals_from_a_stream_of_raw_rows(spark):
     assert [(r.period, int(r.report_at.timestamp()), r.total) for r in found] == [(0, 40, 3), (1, 70, 0), (2, 100, 4)]
 
 
+@pytest.mark.parametrize(
+    ("table", "order", "step", "found", "job"),
+    [
+        ("keyed_values", "seq", fire_windows, "firings", keyed.keyed_window_sums_with_lateness),
+        ("keyed_values", "seq", timers.inactivity_batch, "reports", keyed.inactivity_counts),
+        ("host_status_lines", "line_no", timers.alert_batch, "alerts", hosts.host_failure_alerts),
+    ],
+)
+def test_timers_and_late_rows_over_batches(spark, small_root, table, order, step, found, job):
+    rows_ = hosts.host_lines(spark, small_root).where("reason IS NULL") if table == "host_status_lines" else keyed.keyed_values(spark, small_root)
+    d = scratch()
+    cut = pieces(rows_, order, 5)
+    for n, piece in enumerate(cut):
+        step(piece, n, d, last=n == len(cut) - 1)
+        if n == 3:
+            step(piece, n, d)
+    wanted = job(spark, small_root).drop("message")
+    assert rows(spark.read.parquet(f"{d}/{found}").select(*wanted.columns)) == rows(wanted)
+
+
 def plain_table(records):
     """The table that keyed messages leave, with one dictionary."""
     table = {}
