@@ -43,15 +43,6 @@ def ms_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
-def timestamp_to_ms(ts: Column | str) -> Column:
-    return F.unix_millis(_col(ts))
-
-
-def tumbling_window(ts: Column | str, duration: str) -> Column:
-    """Spark window struct ``<start, end>`` for a tumbling window on a timestamp."""
-    return F.window(_col(ts), duration)
-
-
 def window_end_ms(start: Column | str, size: int) -> Column:
     """End of the window, at most the greatest BIGINT."""
     return F.coalesce(F.try_add(_col(start), F.lit(size)), F.lit(2**63 - 1))
