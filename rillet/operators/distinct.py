@@ -7,7 +7,8 @@ union (of ids or of sketches), never by adding counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,17 +80,8 @@ def bloom_positions(value: Column, bits: int, hashes: int) -> Column:
                        lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(bits)))
 
 
-def running_bloom_distinct(df: DataFrame, keys: Sequence[str], value: str, seq: str, *,
-                           capacity: int = 10_000_000, fpp: float = 0.03, out: str = "seen",
-                           bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Per row, how many values of the key a Bloom filter has judged new so far.
-
-    A value is judged new when at least one of its bit positions was unset,
-    i.e. when its row is the first to set some bit of the key's filter.  Only a
-    value's first row can be new, so the filter is replayed on first
-    occurrences: the earliest setter of each (key, bit) is the row credited
-    with a "new" verdict.  The per-row count is then a skew-safe running sum.
-    """
+def first_setters(df: DataFrame, keys: Sequence[str], value: str, seq: str, capacity: int, fpp: float) -> DataFrame:
+    """For each key (struct ``__k``) and bit of its Bloom filter, the first row (``__first``) whose value sets it."""
     bits, hashes = bloom_geometry(capacity, fpp)
     key_struct = F.struct(*[F.col(k) for k in keys])
     firsts = (
@@ -97,24 +89,41 @@ def running_bloom_distinct(df: DataFrame, keys: Sequence[str], value: str, seq:
         .groupBy(key_struct.alias("__k"), F.col(value).alias("__v"))
         .agg(F.min(seq).alias("__first"))
     )
-    setters = (
+    return (
         firsts.select("__k", "__first", F.explode(bloom_positions(F.col("__v"), bits, hashes)).alias("__bit"))
         .groupBy("__k", "__bit")
         .agg(F.min("__first").alias("__first"))
-        .select("__k", "__first")
-        .distinct()
     )
+
+
+def running_bloom_distinct(df: DataFrame, keys: Sequence[str], value: str, seq: str, *,
+                           capacity: int = 10_000_000, fpp: float = 0.03, out: str = "seen",
+                           bucket_width: int = DEFAULT_BUCKET_WIDTH, setters: DataFrame | None = None,
+                           scan: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """Per row, how many values of the key a Bloom filter has judged new so far.
+
+    A value is judged new when at least one of its bit positions was unset,
+    i.e. when its row is the first to set some bit of the key's filter.  Only a
+    value's first row can be new, so the filter is replayed on first
+    occurrences: the earliest setter of each (key, bit) is the row credited
+    with a "new" verdict.  The per-row count is then a skew-safe running sum.
+
+    To carry on from earlier rows, pass ``setters`` without the bits those had
+    set and a ``scan`` that adds what their keys had reached.
+    """
+    if setters is None:
+        setters = first_setters(df, keys, value, seq, capacity, fpp)
     # Each new verdict becomes a marker row at its arrival number; it sorts
     # before the data row of the same number, so the running sum over data and
     # markers counts it from that row on, with no join back to the data.
     data = df.select("*", F.lit(0).cast("long").alias("__is_new"), F.lit(1).alias("__kind"))
-    markers = setters.select(
+    markers = setters.select("__k", "__first").distinct().select(
         *[F.col(f"__k.{k}").alias(k) for k in keys],
         F.col("__first").alias(seq),
         F.lit(1).cast("long").alias("__is_new"),
         F.lit(0).alias("__kind"),
     )
     both = data.unionByName(markers, allowMissingColumns=True)
-    scanned = ordered_scan(both, keys, [seq, "__kind"], {out: Agg("sum", F.col("__is_new"))},
-                           bucket_width=bucket_width)
+    scan = scan or partial(ordered_scan, bucket_width=bucket_width)
+    scanned = scan(both, keys, [seq, "__kind"], {out: Agg("sum", F.col("__is_new"))})
     return scanned.where(F.col("__kind") == 1).drop("__is_new", "__kind")

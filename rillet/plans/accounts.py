@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import all_ascii_digits, field, split_all
 from rillet.operators.changelog import retract_changes, running_count_changes
-from rillet.operators.ordered import Agg, ordered_scan
+from rillet.operators.ordered import Agg, next_value, ordered_scan, previous_value
 from rillet.operators.parsing import ACCOUNT_FIELDS, parse_exact_arity, parse_typed_accounts
 from rillet.session import scratch_path
 from rillet.sources.files import read_csv, write_csv
@@ -232,6 +232,38 @@ QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY line_no DESC) = 1
 """
 
 
+def record_versions(records: DataFrame) -> DataFrame:
+    """Every version of each record with the lines between which it held.
+
+    A record that equals its predecessor changes nothing.  Versions that are
+    put in again as records of their first line give the same versions, so a
+    history grows batch by batch.
+    """
+    values = ACCOUNT_FIELDS[1:]
+    scanned = ordered_scan(records, ["id"], ["line_no"], {"before": previous_value(["line_no"], values)}, exclusive=True)
+    same = F.struct(*values).eqNullSafe(F.struct(*[F.col(f"before.{c}") for c in values]))
+    starts = scanned.where(F.col("before").isNull() | ~same).select(*ACCOUNT_FIELDS, "line_no")
+    starts = ordered_scan(starts, ["id"], ["line_no"], {"version": Agg("count", F.lit(1))})
+    starts = ordered_scan(starts, ["id"], ["line_no"], {"after": next_value(["line_no"], [])}, exclusive=True, reverse=True)
+    return starts.select("id", "version", *values, F.col("line_no").alias("from_line"), F.col("after.line_no").alias("to_line"))
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of each validated account record, to look up earlier states."""
+    return record_versions(validated_accounts(spark, root).where(F.col("reason").isNull()).select(*ACCOUNT_FIELDS, "line_no"))
+
+
+ACCOUNT_HISTORY_SQL = "WITH " + _VALIDATED_SQL + """,
+c AS (
+  SELECT f, line_no FROM rec WHERE reason IS NULL
+  QUALIFY f[2:7] IS DISTINCT FROM lag(f[2:7]) OVER (PARTITION BY f[1] ORDER BY line_no)
+)
+SELECT f[1] AS id, row_number() OVER w AS version, f[2] AS bid, f[3] AS real_name, f[4] AS id_card_number, f[5] AS id_card_front,
+       f[6] AS status, f[7] AS bank, line_no AS from_line, lead(line_no) OVER w AS to_line
+FROM c WINDOW w AS (PARTITION BY f[1] ORDER BY line_no)
+"""
+
+
 # ---------------------------------------------------------------- numeric audit
 
 AUDITED_FIELDS = (("id", 1), ("id_card_number", 4), ("status", 6))

@@ -23,6 +23,7 @@ from rillet.sources.tables import read_table
 HOST_FIELDS = ("host", "msg_time", "status")
 ALERT_DELAY_SECONDS = 20
 DAY_SECONDS = 86_400
+HOUR_US = 3_600_000_000
 ALERT_TEXT = "host %s reported DEAD twice and did not recover within %d s"
 
 
@@ -111,14 +112,19 @@ SELECT host, timezone('UTC', alert_at)::DATE AS day, count(*)::BIGINT AS alerts
 """
 
 
-def host_status_durations(spark: SparkSession, root: str) -> DataFrame:
-    """Per host and UTC day, how many seconds each status held, from each line to the host's next one."""
+def with_next_line(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted line with ``after``, the time and number of the host's next one."""
     lines = host_lines(spark, root).where(F.col("reason").isNull()).select(
         F.unix_seconds("received_at").alias("second"), "received_at", "line_no", "host", "status"
     )
     # The lines of a host with very many are cut by day.
     order = ["second", "received_at", "line_no"]
-    held = ordered_scan(lines, ["host"], order, {"after": next_value(order, [])}, exclusive=True, reverse=True, bucket_width=DAY_SECONDS)
+    return ordered_scan(lines, ["host"], order, {"after": next_value(order, [])}, exclusive=True, reverse=True, bucket_width=DAY_SECONDS)
+
+
+def host_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and UTC day, how many seconds each status held, from each line to the host's next one."""
+    held = with_next_line(spark, root)
     start, end = F.unix_micros("received_at"), F.unix_micros("after.received_at")
     day_us = F.lit(DAY_SECONDS * 1_000_000)
     days = held.select("host", "status", start.alias("start"), end.alias("end")).where("end > start")
@@ -138,6 +144,82 @@ FROM d GROUP BY 1, 2, 3
 """
 
 
+def silent_hosts(spark: SparkSession, root: str, limit_hours: int = 24) -> DataFrame:
+    """Spells of ``limit_hours`` or more without a line from a host, up to its next line or the end of the feed.
+
+    A crashed host cannot report itself, so silence is the only sign of it.
+    """
+    end = read_table(spark, root, "host_status_lines").agg(F.unix_micros(F.max("received_at"))).first()[0]
+    until = F.coalesce(F.unix_micros("after.received_at"), F.lit(end).cast("long"))
+    silence = until - F.unix_micros("received_at")
+    return with_next_line(spark, root).where(silence >= limit_hours * HOUR_US).select(
+        "host", F.col("received_at").alias("silent_from"), F.col("after.received_at").alias("back_at"),
+        (silence / 1e6).alias("silent_seconds"), F.col("status").alias("last_status"),
+    )
+
+
+SILENT_HOSTS_SQL = "WITH " + _ACCEPTED_HOSTS_SQL + """,
+n AS (SELECT *, lead(received_at) OVER (PARTITION BY host ORDER BY received_at, line_no) AS back_at FROM acc),
+s AS (SELECT *, epoch_us(coalesce(back_at, (SELECT max(received_at) FROM host_status_lines))) - epoch_us(received_at) AS silence FROM n)
+SELECT host, received_at AS silent_from, back_at, silence / 1e6 AS silent_seconds, status AS last_status
+FROM s WHERE silence >= 86400000000
+"""
+
+
+def hourly_hosts_down(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour of the feed, how many hosts were down at once, how many at all, and for how long.
+
+    A host is down from a DEAD line to its next line.  Hours without outages
+    have a row too.
+    """
+    lines = with_next_line(spark, root)
+    start, end = F.unix_micros("received_at").alias("start"), F.unix_micros("after.received_at").alias("end")
+    down = lines.where("status = 'DEAD'").select("host", start, end).where("end > start")
+    hours = F.explode(F.sequence(F.floor(F.col("start") / HOUR_US), F.floor((F.col("end") - 1) / HOUR_US)))
+    next_hour = (F.col("hour") + 1) * HOUR_US
+    down = down.select("*", hours.alias("hour")).select(
+        "hour", "host", F.greatest("start", F.col("hour") * HOUR_US).alias("start"), F.least("end", next_hour).alias("end")
+    )
+    sums = down.groupBy("hour", "host").agg(F.sum(F.col("end") - F.col("start")).alias("us"))
+    sums = sums.groupBy("hour").agg(F.count("*").alias("hosts_down"), (F.sum("us") / 1e6).alias("down_seconds"))
+    # One row for each instant at which the number of hosts changes.
+    edge = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"))
+    edges = down.select("hour", F.inline(F.array(edge("start", 1), edge("end", -1)))).where(F.col("at") < next_hour)
+    edges = edges.groupBy("hour", "at").agg(F.sum("change").alias("change"))
+    counts = ordered_scan(edges, ["hour"], ["at"], {"down": Agg("sum", F.col("change"))})
+    peaks = counts.groupBy("hour").agg(F.max(F.struct("down", (-F.col("at")).alias("before"))).alias("top"))
+    hour_of = lambda moment: F.floor(F.unix_micros(moment) / HOUR_US)
+    accepted = host_lines(spark, root).where(F.col("reason").isNull())
+    spine = accepted.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).select(
+        F.explode(F.sequence(hour_of("a"), hour_of("b"))).alias("hour"))
+    return spine.join(peaks, "hour", "left").join(sums, "hour", "left").select(
+        F.timestamp_micros(F.col("hour") * HOUR_US).alias("hour_start"),
+        F.coalesce("top.down", F.lit(0)).cast("long").alias("peak"),
+        F.timestamp_micros(-F.col("top.before")).alias("peak_at"),
+        F.coalesce("hosts_down", F.lit(0)).cast("long").alias("hosts_down"),
+        F.coalesce("down_seconds", F.lit(0.0)).alias("down_seconds"),
+    )
+
+
+HOURLY_HOSTS_DOWN_SQL = "WITH " + _ACCEPTED_HOSTS_SQL + """,
+h AS (
+  SELECT host, status, epoch_us(received_at) AS a, epoch_us(lead(received_at) OVER (PARTITION BY host ORDER BY received_at, line_no)) AS b
+  FROM acc
+), hours AS (SELECT unnest(range(min(a) // 3600000000, max(a) // 3600000000 + 1)) AS hour FROM h
+), d AS (
+  SELECT hour, host, greatest(a, hour * 3600000000) AS a, least(b, (hour + 1) * 3600000000) AS b
+  FROM (SELECT *, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS hour FROM h WHERE status = 'DEAD' AND b > a)
+), p AS (
+  SELECT x.hour, x.a AS moment, count(DISTINCT y.host) AS n
+  FROM (SELECT DISTINCT hour, a FROM d) x JOIN d y ON x.hour = y.hour AND y.a <= x.a AND y.b > x.a GROUP BY 1, 2
+), top AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY hour ORDER BY n DESC, moment) = 1
+), s AS (SELECT hour, count(DISTINCT host) AS hosts_down, sum(b - a)::DOUBLE / 1e6 AS down_seconds FROM d GROUP BY 1)
+SELECT make_timestamp(hour * 3600000000) AS hour_start, coalesce(n, 0) AS peak, make_timestamp(moment) AS peak_at,
+       coalesce(hosts_down, 0) AS hosts_down, coalesce(down_seconds, 0) AS down_seconds
+FROM hours LEFT JOIN top USING (hour) LEFT JOIN s USING (hour)
+"""
+
+
 def host_recovery_latency(spark: SparkSession, root: str, delay_seconds: int = ALERT_DELAY_SECONDS) -> DataFrame:
     """For each DEAD line after a DEAD line, the time to the host's next RUNNING line, and whether an alert would still wait."""
     lines = host_lines(spark, root).where(F.col("reason").isNull()).select("line_no", "received_at", "host", "status")

@@ -19,18 +19,22 @@ def catalog_items(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalog_items")
 
 
-def parity_join(items: DataFrame) -> DataFrame:
+def parity_join(items: DataFrame, within: str | None = None) -> DataFrame:
     """Even ids (side a) inner-joined with odd ids (side b) on exact name.
 
-    Without a time bound every pair of a name's even and odd rows is a result;
-    on streams this is a stream-stream inner join in append mode whose state
-    grows with the input unless the caller adds a watermark and time bound.
+    Without a time bound every pair of a name's even and odd rows is a result,
+    and the state of a stream keeps every row.  With ``within``, such as
+    ``1 hour``, only rows that arrived at most so far apart are pairs; a stream
+    with a watermark on ``arrived_at`` then forgets rows beyond it.
     """
     a = items.where(F.pmod(F.col("id"), F.lit(2)) == 0).select(
-        F.col("id").alias("aid"), F.col("name").alias("aname"), F.col("seq").alias("a_seq"))
+        F.col("id").alias("aid"), F.col("name").alias("aname"), F.col("seq").alias("a_seq"), *([F.col("arrived_at").alias("a_at")] if within else []))
     b = items.where(F.pmod(F.col("id"), F.lit(2)) == 1).select(
-        F.col("id").alias("bid"), F.col("name").alias("bname"), F.col("seq").alias("b_seq"))
-    joined = a.join(b, a["aname"] == b["bname"], "inner")
+        F.col("id").alias("bid"), F.col("name").alias("bname"), F.col("seq").alias("b_seq"), *([F.col("arrived_at").alias("b_at")] if within else []))
+    pairs = a["aname"] == b["bname"]
+    if within:
+        pairs &= F.expr(f"b_at BETWEEN a_at - INTERVAL {within} AND a_at + INTERVAL {within}")
+    joined = a.join(b, pairs, "inner")
     return joined.select("aid", "aname", "bid", "bname", "a_seq", "b_seq")
 
 

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillet.operators.ordered import Agg, ordered_scan
 from rillet.operators.windows import utc_date, window_start_ms
 from rillet.plans.views import product_views, with_resent
 from rillet.sources.tables import read_table
 
+HOUR_MS = 3_600_000
 STEPS = {"viewed": 1, "carted": 2, "bought": 3}
 #: Products of a basket that one task pairs with the rest of it.
 BASKET_BLOCK = 1_000
@@ -108,3 +110,62 @@ SELECT day, count(*)::BIGINT AS total, count(*) FILTER (WHERE again)::BIGINT AS
        count(*) FILTER (WHERE again) / count(*)::DOUBLE AS rate
 FROM s GROUP BY day
 """
+
+
+def cart_outcomes(spark: SparkSession, root: str, within_hours: int = 24) -> DataFrame:
+    """Each time a user put a product in the cart, with their first purchase of it in the following hours.
+
+    Event time alone decides, so a purchase may arrive before its cart row.
+    """
+    rows = product_views(spark, root).where("user_name IS NOT NULL AND event_time IS NOT NULL AND event_type IN (2, 3)")
+    rows = rows.select("seq", "product_id", "user_name", "event_type", "event_time")
+    # At equal times the order by type puts purchases after cart rows.
+    order = ["event_time", "event_type", "seq"]
+    later = Agg("min", F.when(F.col("event_type") == STEPS["bought"], F.struct("event_time", "seq")))
+    found = ordered_scan(rows, ["product_id", "user_name"], order, {"later": later}, exclusive=True, reverse=True)
+    waited = F.try_subtract("later.event_time", "event_time")
+    bought = F.when(waited < within_hours * HOUR_MS, F.col("later"))
+    return found.where(F.col("event_type") == STEPS["carted"]).select("*", bought.alias("bought")).select(
+        "seq", "product_id", "user_name", F.col("event_time").alias("carted_at"),
+        F.col("bought.seq").alias("bought_seq"), F.col("bought.event_time").alias("bought_at"), F.col("bought").isNull().alias("abandoned"),
+    )
+
+
+CART_OUTCOMES_SQL = """
+WITH v AS (SELECT *, row_number() OVER () AS r FROM product_views WHERE user_name IS NOT NULL AND event_time IS NOT NULL)
+SELECT c.seq, c.product_id, c.user_name, c.event_time AS carted_at, b.seq AS bought_seq, b.event_time AS bought_at, b.seq IS NULL AS abandoned
+FROM (SELECT * FROM v WHERE event_type = 2) c LEFT JOIN (SELECT * FROM v WHERE event_type = 3) b
+  ON b.product_id = c.product_id AND b.user_name = c.user_name AND b.event_time >= c.event_time
+     AND b.event_time::HUGEINT - c.event_time < 86400000
+QUALIFY row_number() OVER (PARTITION BY c.r ORDER BY b.event_time, b.seq) = 1
+"""
+
+
+def product_view_spikes(spark: SparkSession, root: str, factor: float = 3, least: int = 5) -> DataFrame:
+    """Hours in which a product had over ``factor`` times the views of its average hour in the 24 hours before, and at least ``least``.
+
+    The first 24 hours of all data are left out, as they have no full day before them.
+    """
+    views = product_views(spark, root).where((F.col("event_type") == STEPS["viewed"]) & F.col("event_time").isNotNull())
+    views = views.select("product_id", window_start_ms("event_time", HOUR_MS).alias("window_start"))
+    first = views.agg(F.min("window_start")).first()[0]
+    # The window runs over hourly counts, so even a product with most of the views has few rows.
+    hourly = views.groupBy("product_id", "window_start").agg(F.count("*").alias("views"))
+    day_before = Window.partitionBy("product_id").orderBy("window_start").rangeBetween(-24 * HOUR_MS, -1)
+    hourly = hourly.withColumn("day_before", F.coalesce(F.sum("views").over(day_before), F.lit(0)))
+    return hourly.where(
+        (F.col("views") >= least) & (24 * F.col("views") > factor * F.col("day_before")) & (F.col("window_start") - 24 * HOUR_MS >= F.lit(first))
+    )
+
+
+PRODUCT_VIEW_SPIKES_SQL = """
+WITH h AS (
+  SELECT product_id, event_time - ((event_time % 3600000) + 3600000) % 3600000 AS window_start, count(*) AS views
+  FROM product_views WHERE event_type = 1 AND event_time IS NOT NULL GROUP BY 1, 2
+), d AS (
+  SELECT a.product_id, a.window_start, any_value(a.views) AS views, coalesce(sum(b.views), 0)::BIGINT AS day_before
+  FROM h a LEFT JOIN h b ON a.product_id = b.product_id AND b.window_start < a.window_start AND b.window_start >= a.window_start - 86400000
+  GROUP BY 1, 2
+)
+SELECT * FROM d WHERE views >= 5 AND 24 * views > 3 * day_before AND window_start >= (SELECT min(window_start) FROM h) + 86400000
+"""

@@ -19,6 +19,9 @@ from rillet.operators.routing import tag_all, tag_first
 from rillet.operators.windows import explode_sliding_ms, format_ms, utc_date, window_start_ms, window_end_ms
 from rillet.sources.tables import read_table
 
+DAY_MS = 86_400_000
+# 0001-01-01 and 9999-12-31 in days from 1970-01-01.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 VIEW = 1
 CART = 2
 BUY = 3
@@ -85,6 +88,32 @@ def view_report_late_views(spark: SparkSession, root: str, size_ms: int = 3000,
     return late_view_windows(view_line_records(spark, root), size_ms=size_ms, slide_ms=slide_ms)
 
 
+def view_report_corrections(spark: SparkSession, root: str, size_ms: int = 3000, slide_ms: int = 2000) -> DataFrame:
+    """Windows that the report counted too low, with the number of late views it missed."""
+    accepted = view_line_records(spark, root).where(F.col("reason").isNull()).select("line_no", "product_id", "event_type", "event_time")
+    scanned = prior_maximum(accepted, "line_no", "event_time", "prior_max")
+    views = explode_sliding_ms(scanned.where(F.col("event_type") == VIEW), "event_time", size_ms, slide_ms)
+    window_end = window_end_ms("window_start", size_ms)
+    counts = views.groupBy("product_id", "window_start").agg(F.count("*").alias("complete"), F.count_if(F.col("prior_max") >= window_end).alias("missed"))
+    return counts.where("missed > 0").select(
+        "product_id", "window_start", window_end.alias("window_end"), (F.col("complete") - F.col("missed")).alias("reported"), "complete", "missed"
+    )
+
+
+def unique_views(parsed: DataFrame) -> DataFrame:
+    """Accepted view lines, each view once with its first line, and the UTC day (null outside the years 1 to 9999)."""
+    values = ["product_id", "user_name", "event_type", "event_time"]
+    views = parsed.where(F.col("reason").isNull()).groupBy(*values).agg(F.min("line_no").alias("line_no"))
+    days = F.floor(F.col("event_time") / F.lit(DAY_MS))
+    day = F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.cast("int")))
+    return views.select("line_no", *values, day.alias("day"))
+
+
+def daily_view_table(spark: SparkSession, root: str) -> DataFrame:
+    """The view feed as a typed table that holds each view once, with its day."""
+    return unique_views(view_line_records(spark, root))
+
+
 def view_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """View lines the report cannot parse, with the first failing check."""
     return view_line_records(spark, root).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
@@ -106,6 +135,13 @@ parts AS (
   FROM parts
 )"""
 
+DAILY_VIEW_TABLE_SQL = "WITH " + _VIEW_LINE_FIELDS_SQL + """
+SELECT min(line_no) AS line_no, product_id, f2 AS user_name, event_type, event_time,
+       CASE WHEN event_time BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(event_time)::DATE END AS day
+FROM (SELECT t.*, p.f[2] AS f2 FROM typed t JOIN parts p USING (line_no))
+WHERE n >= 4 AND event_type IS NOT NULL AND event_time IS NOT NULL GROUP BY 2, 3, 4, 5
+"""
+
 PRODUCT_VIEW_WINDOW_REPORT_SQL = "WITH " + _VIEW_LINE_FIELDS_SQL + """,
 acc AS (
   SELECT *, max(event_time) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
@@ -136,6 +172,21 @@ SELECT line_no, product_id, event_time, window_start, prior_max FROM win
 WHERE event_time < window_start + 3000 AND prior_max >= window_start + 3000
 """
 
+VIEW_REPORT_CORRECTIONS_SQL = "WITH " + _VIEW_LINE_FIELDS_SQL + """,
+acc AS (
+  SELECT *, max(event_time) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM typed WHERE n >= 4 AND event_type IS NOT NULL AND event_time IS NOT NULL
+), win AS (
+  SELECT product_id, event_time, prior_max, unnest([(event_time // 2000) * 2000, (event_time // 2000) * 2000 - 2000]) AS window_start
+  FROM acc WHERE event_type = 1
+), c AS (
+  SELECT product_id, window_start, count(*) AS complete, count(*) FILTER (WHERE prior_max IS NULL OR prior_max < window_start + 3000) AS reported
+  FROM win WHERE event_time < window_start + 3000 GROUP BY 1, 2
+)
+SELECT product_id, window_start, window_start + 3000 AS window_end, reported, complete, complete - reported AS missed
+FROM c WHERE complete > reported
+"""
+
 VIEW_LINE_REJECTS_SQL = "WITH " + _VIEW_LINE_FIELDS_SQL + """
 SELECT line_no, line,
        CASE WHEN n < 4 THEN 'arity' WHEN event_type IS NULL THEN 'type' ELSE 'time' END AS reason

@@ -386,3 +386,29 @@ r AS (SELECT user, min(day) AS b, max(day) AS e FROM d GROUP BY user),
 s AS (SELECT user, unnest(generate_series(b, e, INTERVAL 1 DAY))::DATE AS day FROM r)
 SELECT s.user, s.day, (SELECT count(*) FROM d WHERE d.user = s.user AND d.day = s.day)::BIGINT AS visits FROM s
 """
+
+
+def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users whose first visit was in a given week (from Monday, UTC), the share that came back in each later week."""
+    day = utc_date("visit_time")
+    weeks = visits(spark, root).where("user IS NOT NULL AND visit_time IS NOT NULL").select("user", F.date_sub(day, F.weekday(day)).alias("week"))
+    # A user has one row for each week from here on, however many visits.
+    weeks = weeks.distinct().withColumn("cohort_week", F.min("week").over(Window.partitionBy("user")))
+    active = weeks.groupBy("cohort_week", "week").agg(F.count("*").alias("active"))
+    cohorts = active.withColumn("last", F.max("week").over(Window.partitionBy())).where("week = cohort_week")
+    spine = cohorts.select("cohort_week", F.col("active").alias("users"), F.explode(F.expr("sequence(cohort_week, last, INTERVAL 7 DAYS)")).alias("week"))
+    came = F.coalesce("active", F.lit(0).cast("long"))
+    return spine.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "users", came.alias("active"), (came / F.col("users")).alias("rate")
+    )
+
+
+WEEKLY_USER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user, date_trunc('week', timezone('UTC', visit_time))::DATE AS week FROM url_visits WHERE user IS NOT NULL),
+f AS (SELECT user, min(week) AS cohort_week FROM w GROUP BY 1),
+c AS (SELECT cohort_week, count(*) AS users FROM f GROUP BY 1),
+s AS (SELECT cohort_week, users, unnest(range((SELECT max(week) FROM w) - cohort_week + 1)) AS days FROM c),
+a AS (SELECT cohort_week, week - cohort_week AS days, count(*) AS active FROM w JOIN f USING (user) GROUP BY 1, 2)
+SELECT cohort_week, (days // 7)::INTEGER AS weeks_since, users, coalesce(active, 0) AS active, coalesce(active, 0) / users AS rate
+FROM s LEFT JOIN a USING (cohort_week, days) WHERE days % 7 = 0
+"""
