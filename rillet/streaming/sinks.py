@@ -87,6 +87,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
     merge(current, batch).write.mode("overwrite").parquet(f"{path}/{VERSION_PREFIX}{batch_id}")
 
 
+def run_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], *, available_now: bool = False) -> StreamingQuery:
+    """Start a stream that hands every micro-batch and its number to ``apply``, which must bear to be called again with the last one."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` wrote to their folders ``batch_id=<n>``."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path).where(f"batch_id < {batch_id}").drop("batch_id")
+
+
 def versioned_merge(stream: DataFrame, path: str, checkpoint: str, schema: str,
                     merge: Callable[[DataFrame, DataFrame], DataFrame], *, available_now: bool = False,
                     trigger_seconds: int | None = None) -> StreamingQuery:
