@@ -98,25 +98,27 @@ def mixed_sources(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    topic_col: str | None = None,
 ) -> DataFrame:
     """Choose documents so that tokens meet target shares of source, language and topic.
 
     ``targets`` gives shares per margin (``source``, ``lang``, ``topic``); a
-    margin without any is flattened towards equal shares.  Tokens are summed
+    margin without any is flattened towards equal shares.  Topics come from
+    ``topic_col``, or from the text's form if there is none.  Tokens are summed
     per cell of the three, the cell table is raked to the margins, and each
     document is taken with its cell's calibrated probability.  The draw hashes
     the id and the text, so repeating a lost task draws the same documents.
 
     Returns one row per input row: id, source, lang, topic, tokens (words),
     probability, ``weight`` (1 / probability, null where that is 0) and
-    ``sampled``.  Null source and language are values of their own.  Texts
+    ``sampled``.  Null source, language and topic are values of their own.  Texts
     without words have no tokens to weigh and are never sampled.  Rows that
     repeat id and text are sampled together.  Other columns are ignored.
     """
     rows = stored(
         docs.select(
             docs[id_col].alias("id"), docs["source"].alias("source"), docs["lang"].alias("lang"),
-            topic_of(docs[text_col]).alias("topic"), words_in(docs[text_col]).alias("tokens"),
+            (docs[topic_col] if topic_col else topic_of(docs[text_col])).alias("topic"), words_in(docs[text_col]).alias("tokens"),
             F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]).alias("draw"),
         ),
         "mix-rows",
