@@ -17,7 +17,8 @@ from rillet.plans.views import merge_view_counts, view_counts
 from rillet.session import scratch_path
 from rillet.sources.kafka import RECORD_ID, decode_records
 from rillet.sources.tables import table_path
-from rillet.streaming.sinks import append_files, is_file, read_latest, run_to_end, versioned_merge
+from rillet.streaming.keyed_table import merge_keyed_batch, read_keyed_table
+from rillet.streaming.sinks import append_files, is_file, run_batches, run_to_end
 
 PRODUCT_VIEWS_SCHEMA = (
     "seq BIGINT, product_id STRING, user_name STRING, event_type INT, event_time BIGINT, arrived_at TIMESTAMP"
@@ -65,15 +66,14 @@ APPEND_SINK_VIEWS_SQL = "SELECT seq, product_id, user_name, event_type, event_ti
 
 def merge_view_count_batches(spark: SparkSession, source: str, table: str, checkpoint: str,
                              max_files: int | None = None) -> DataFrame:
-    """Per-product view counts merged batch by batch into a versioned table."""
+    """Per-product view counts merged batch by batch; only the parts of the table that hold a batch's products are rewritten."""
     stream = parquet_stream(spark, source, PRODUCT_VIEWS_SCHEMA, max_files)
-    query = versioned_merge(
-        stream, table, checkpoint, VIEW_COUNTS_SCHEMA,
-        lambda current, batch: merge_view_counts(current, view_counts(batch)),
-        available_now=True,
-    )
-    run_to_end(query)
-    return read_latest(spark, table, VIEW_COUNTS_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_keyed_batch(view_counts(batch), batch_id, table, VIEW_COUNTS_SCHEMA, ["product_id"], merge_view_counts)
+
+    run_to_end(run_batches(stream, checkpoint, merge, available_now=True))
+    return read_keyed_table(spark, table, VIEW_COUNTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- message-bus consumer
@@ -81,7 +81,8 @@ def merge_view_count_batches(spark: SparkSession, source: str, table: str, check
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Decode consumed records; a record read twice counts once, however late or old it is.
 
-    The state holds the topic, partition and offset of every record read.
+    The state holds the topic, partition and offset of every record read; a
+    consumer that runs for long is better off with ``streaming.offsets``.
     """
     return decode_records(records.dropDuplicates(list(RECORD_ID)))
 

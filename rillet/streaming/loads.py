@@ -42,7 +42,8 @@ def load_views(batch: DataFrame, batch_id: int, out: str) -> None:
     held = earlier_batches(batch.sparkSession, f"{out}/views", VIEW_TABLE_SCHEMA, batch_id)
     held = held.where(in_days | F.col("day").isNull() if None in days else in_days)
     new = views.join(held, ["product_id", "user_name", "event_type", "event_time"], "left_anti")
-    new.select(views.columns).repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/views/batch_id={batch_id}")
+    # Few files for each day, but a day with most of the batch is written by many tasks.
+    new.select(views.columns).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/views/batch_id={batch_id}")
     views.unpersist()
 
 

@@ -20,7 +20,7 @@ from rillet.operators.ordered import Agg, ordered_scan
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PYTHON_JOBS = {"async_lookup_enrich"}
 EAGER_JOBS = {"job_row_counter", "account_bank_status_sums", "account_id_insert"}
-MODULES = ["views", "visits", "accounts", "hosts", "words", "students", "keyed", "messages", "items"]
+MODULES = ["views", "visits", "accounts", "hosts", "words", "students", "keyed", "messages", "items", "shopping"]
 
 
 def _jobs():
