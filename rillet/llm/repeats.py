@@ -4,7 +4,8 @@ Every repeated string holds an anchor, a place chosen by the text around it
 alone.  Only suffixes at anchors that occur twice are sorted: each task sorts
 its own into a run and sends it front-coded, as common prefix length and rest;
 the receiving task merges runs with a loser tree that never compares a known
-prefix again.  Neighbours in the merged order show what repeats.
+prefix again.  Neighbours in the merged order show what repeats.  Anchors with
+more suffixes than a task should merge are settled by halving.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import BASE, mixed, powers, ship_package, stored, text_pieces
+from rillet.llm.halving import spans_by_halving
 from rillet.sources.tables import read_table
 
 #: Bytes from which a string that occurs elsewhere is removed.
@@ -26,7 +28,7 @@ LENGTH = 400
 SHARE = 3
 #: Text that repeats itself at up to so many bytes is one span, whatever its length.
 MOST_PERIOD = 32
-#: Suffixes that are compared at once; more if one anchor has more.
+#: Suffixes that are compared at once; an anchor with more is not merged by one task.
 CHUNK = 20_000
 LARGEST = np.uint64(np.iinfo(np.uint64).max)
 
@@ -209,7 +211,15 @@ def repeated_starts(common: np.ndarray, rows: np.ndarray, after: np.ndarray, bef
     return first, last
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def surroundings(text: np.ndarray, places: np.ndarray, length: int, far: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place, ``length`` bytes from it on and then ``far`` before it, going back; and how many of either the text has."""
+    padded = np.concatenate([np.zeros(far, np.uint8), text, np.zeros(length, np.uint8)])
+    around = np.lib.stride_tricks.sliding_window_view(padded, far + length)[places]
+    rows = np.concatenate([around[:, far:], around[:, :far][:, ::-1]], axis=1)
+    return rows, np.minimum(length, len(text) - places), np.minimum(far, places)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", most: int = CHUNK) -> DataFrame:
     """Find all bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     Texts count as UTF-8 bytes; strings lie within one text, but may repeat
@@ -219,8 +229,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     repeat each other.  Other columns are ignored.
 
     Anchors are written once; those whose string occurs twice get the text
-    around them, and spans go back to their texts.  An anchor's rows meet in one
-    task, which holds them, but no text.
+    around them, and spans go back to their texts.  The rows of an anchor that
+    occurs up to ``most`` times meet in one task, which holds them, but no text;
+    those of a more frequent one never do (see ``halving``).
     """
     gram = length // SHARE
     far = length - gram
@@ -252,11 +263,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             for row, text, places in zip(*(batch.column(k) for k in range(3))):
                 text, row = np.frombuffer(text.as_buffer(), np.uint8), row.as_py()
                 found = np.array([(x["place"], x["part"]) for x in places.as_py()], np.int64)
-                padded = np.concatenate([np.zeros(far, np.uint8), text, np.zeros(length, np.uint8)])
-                around = np.lib.stride_tricks.sliding_window_view(padded, far + length)[found[:, 0]]
-                after = np.minimum(length, len(text) - found[:, 0])
-                before = np.minimum(far, found[:, 0])
-                kept.append((np.concatenate([around[:, far:], around[:, :far][:, ::-1]], axis=1), np.full(len(found), row), found[:, 0], after, before, found[:, 1]))
+                rows, after, before = surroundings(text, found[:, 0], length, far)
+                kept.append((rows, np.full(len(found), row), found[:, 0], after, before, found[:, 1]))
                 if sum(len(x[0]) for x in kept) > CHUNK:
                     yield runs_of(kept)
                     kept = []
@@ -306,12 +314,33 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         if strings:
             yield spans()
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, places in zip(*(batch.column(k) for k in range(3))):
+                text, places = np.frombuffer(text.as_buffer(), np.uint8), places.as_py()
+                for i in range(0, len(places), CHUNK):
+                    own = places[i : i + CHUNK]
+                    place = np.array([x["place"] for x in own], np.int64)
+                    rows, after, before = surroundings(text, place, length, far)
+                    back = [r[length : length + n].tobytes() for r, n in zip(rows, before)]
+                    ahead = [r[gram:n].tobytes() for r, n in zip(rows, after)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([x["hash"] for x in own], pa.int64()), pa.array([row.as_py()] * len(own), pa.int64()), pa.array(place), pa.array(back, pa.binary()), pa.array(ahead, pa.binary())],
+                        ["hash", "row", "place", "back", "ahead"],
+                    )
+
     found = stored(texts.select("row", "text").mapInArrow(find, "hash long, row long, place int, end int"), "anchors")
     stretches = found.where("hash IS NULL").select("row", F.col("place").cast("long").alias("start"), F.col("end").cast("long").alias("end"))
-    twice = found.where("hash IS NOT NULL").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    twice = stored(found.where("hash IS NOT NULL").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "anchor-counts")
+    rare, frequent = (twice.where(x).select("hash") for x in (F.col("n") <= most, F.col("n") > most))
+    if not frequent.isEmpty():
+        places = found.join(frequent, "hash", "left_semi").groupBy("row").agg(F.collect_list(F.struct("place", "hash")).alias("places"))
+        around = texts.select("row", "text").join(places, "row").select("row", "text", "places")
+        around = stored(around.mapInArrow(cut, "hash long, row long, place long, back binary, ahead binary"), "surroundings")
+        stretches = stretches.union(spans_by_halving(around, length, far))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = (
-        found.join(twice, "hash", "left_semi")
+        found.join(rare, "hash", "left_semi")
         .select("row", F.struct("place", F.pmod("hash", F.lit(parts)).cast("int").alias("part")).alias("at"))
         .groupBy("row").agg(F.collect_list("at").alias("places"))
     )

@@ -104,12 +104,20 @@ def test_proximity_matches(spark):
     assert {r.doc_id: r.n for r in found.collect()} == {0: 1, 1: 0, 2: 0}
 
 
-@pytest.mark.parametrize("length", [12, 400])
-def test_repeats_against_brute_force(spark, length):
+@pytest.mark.parametrize("length, most", [(12, 20_000), (12, 3), (400, 20_000), (400, 2)])
+def test_repeats_against_brute_force(spark, length, most):
     rng = random.Random(length)
     parts = [prose(rng, length // 3, "ab") for _ in range(4)]
     texts = [*ODD, *("".join(rng.choices(["a", "é", " ", *parts], k=6)) for _ in range(25)), "ab" * length, "z" * (2 * length)]
-    check_repeats(spark, texts, length)
+    check_repeats(spark, texts, length, most)
+
+
+def test_passage_in_most_texts(spark):
+    """Its anchors are settled by halving: near its edges, where every text goes on differently, and inside."""
+    rng = random.Random(8)
+    passage = prose(rng, 40)
+    texts = [prose(rng, rng.randint(0, 9)) + passage[rng.choice([0, 0, 3, 70]) :] + prose(rng, rng.randint(0, 9)) for _ in range(60)]
+    check_repeats(spark, [*texts, *texts[:5], passage, passage[:59], prose(rng, 50)], 60, most=1)
 
 
 @pytest.mark.parametrize("length", [30, 100])
@@ -128,9 +136,9 @@ def test_long_rule_has_few_anchors():
     assert keep.sum() < 1000 and (starts.tolist(), ends.tolist()) == ([0], [len(text)])
 
 
-def check_repeats(spark, texts, length):
+def check_repeats(spark, texts, length, most=repeats.CHUNK):
     """Spans equal those of a search for every string."""
-    found = by_id(repeats.repeated_spans(frame(spark, texts), length))
+    found = by_id(repeats.repeated_spans(frame(spark, texts), length, most=most))
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[k : k + length] for t in raw for k in range(len(t) - length + 1))
     for i, text in enumerate(raw):
