@@ -47,15 +47,19 @@ def spans_by_halving(places: DataFrame, length: int, farthest: int) -> DataFrame
         alike = stored(alike, "alike")
         # Where everything around two places is equal, each of their strings repeats.
         copied = alike.where("copies > 1").select("hash", "known", "all")
-        hits = rows.where("row IS NOT NULL").join(copied, ["hash", "known", "all"], "left_semi")
-        found.append(hits.selectExpr("row", f"place - {FARTHEST} AS start", f"place - {NEAREST} + {length} AS end"))
+        covered = rows.where("row IS NOT NULL").selectExpr(
+            "hash", "known", "all", "row", f"place - {FARTHEST} AS start", f"place - {NEAREST} + {length} AS end"
+        )
+        found.append(covered.join(copied, ["hash", "known", "all"], "left_semi").select("row", "start", "end"))
         mixed = alike.groupBy("hash", "known").agg(F.count("*").alias("kinds")).where("kinds > 1").select("hash", "known")
+        # Written, its size is known: while it is small, the bytes need no exchange.
+        mixed = stored(mixed, "mixed")
+        if mixed.isEmpty():
+            return reduce(DataFrame.union, found)
         # One row stands for all equal ones; they are found already, so it needs no place.
         rest = alike.join(mixed, ["hash", "known"], "left_semi").selectExpr(
             "hash", "known", "if(copies = 1, one.row, NULL) AS row", "one.place", "one.low", "one.high", "one.back", "one.ahead",
             "cast((one.low + one.high) div 2 AS int) AS middle",
         )
-        if rest.isEmpty():
-            return reduce(DataFrame.union, found)
         halves = rest.select("hash", "known", "row", "place", F.expr(HALVES)).where("has >= needs")
         rows = halves.select("hash", F.xxhash64("known", "low", "shared").alias("known"), "row", "place", "low", "high", "back", "ahead")

@@ -335,7 +335,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     rare, frequent = (twice.where(x).select("hash") for x in (F.col("n") <= most, F.col("n") > most))
     if not frequent.isEmpty():
         places = found.join(frequent, "hash", "left_semi").groupBy("row").agg(F.collect_list(F.struct("place", "hash")).alias("places"))
-        around = texts.select("row", "text").join(places, "row").select("row", "text", "places")
+        # Written, its size is known: while it is small, the texts need no second exchange.
+        around = texts.select("row", "text").join(stored(places, "frequent-places"), "row").select("row", "text", "places")
         around = stored(around.mapInArrow(cut, "hash long, row long, place long, back binary, ahead binary"), "surroundings")
         stretches = stretches.union(spans_by_halving(around, length, far))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
