@@ -80,3 +80,13 @@ def test_scan_plan_has_no_single_partition_window_over_rows(spark):
                         bucket_width=8)._jdf.queryExecution().executedPlan().toString()
     assert "__scan_bucket" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_long_texts_of_one_key_are_built_by_many_tasks(spark):
+    rows = spark.range(5000).selectExpr("id AS seq", "IF(id < 0, '', 'hot') AS key", "IF(id % 7 = 0, '', IF(id % 7 = 1, NULL, CAST(id AS STRING))) AS item")
+    got = ordered_scan(rows, ["key"], ["seq"], {"trail": Agg("concat", F.col("item"), ",")})
+    found = got.select("seq", "trail", F.spark_partition_id().alias("task")).collect()
+    items = ["" if i % 7 == 0 else None if i % 7 == 1 else str(i) for i in range(5000)]
+    assert {r.seq: r.trail for r in found if r.seq % 97 == 0 or r.seq % 512 < 2} == {
+        i: ",".join(t for t in items[: i + 1] if t is not None) for i in range(5000) if i % 97 == 0 or i % 512 < 2}
+    assert len(found) == 5000 and len({r.task for r in found}) > 2
