@@ -8,7 +8,7 @@ over skew-safe ordered scans (previous row, next row, running counts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import Agg, next_value, ordered_scan, previous_value, prior_maximum
@@ -86,12 +86,15 @@ def periodic_totals(rows: DataFrame, key: str, value: str, clock: str, *, period
         value,
     )
     totals = placed.groupBy(key, "__t0", "period").agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("total"))
-    last = totals.groupBy(key, "__t0").agg(F.max("period").alias("__last"))
-    spine = last.select(key, "__t0", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__last"))).alias("period"))
-    filled = spine.join(totals, [key, "__t0", "period"], "left")
+    # Each total also brings the empty periods up to the key's next one, so the many reports are never shuffled.
+    following = F.lead("period").over(Window.partitionBy(key).orderBy("period"))
+    spans = totals.select("*", F.coalesce(following - 1, "period").alias("__last"))
+    # Few totals make many reports: Spark would choose too few tasks from their size.
+    spans = spans.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "period")
+    filled = spans.select(key, "__t0", "total", F.col("period").alias("__first"), F.explode(F.sequence("period", "__last")).alias("period"))
     return filled.select(
         key,
         "period",
         F.timestamp_micros(F.unix_micros("__t0") + (F.col("period") + 1) * F.lit(period_us)).alias("report_at"),
-        F.coalesce("total", F.lit(0)).cast("long").alias("total"),
+        F.when(F.col("period") == F.col("__first"), F.col("total")).otherwise(F.lit(0)).cast("long").alias("total"),
     )

@@ -108,6 +108,14 @@ def test_periodic_totals_example(spark):
     assert [(r.period, int(r.report_at.timestamp()), r.total) for r in got] == [(0, 40, 3), (1, 70, 0), (2, 100, 4)]
 
 
+def test_empty_periods_are_filled_in_by_many_tasks(spark):
+    # A total every 50 periods of 30 s.
+    df = spark.range(40).select(F.expr("IF(id < 0, '', 'k')").alias("key"), F.col("id").alias("total"), F.timestamp_seconds(F.col("id") * 1500).alias("at"))
+    got = periodic_totals(df, "key", "total", "at").select("period", "total", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.period, r.total) for r in got) == [(i, 0 if i % 50 else i // 50) for i in range(39 * 50 + 1)]
+    assert len({r.task for r in got}) > 2
+
+
 def test_occurrence_example(spark):
     df = spark.createDataFrame([(1, "u", 0), (2, "u", 23), (3, "u", 46), (4, "u", 70), (5, None, 1)],
                                "seq long, user string, h long").select("seq", "user", F.timestamp_seconds(F.col("h") * 3600).alias("t"))
