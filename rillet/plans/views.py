@@ -16,6 +16,7 @@ from rillet.operators.lateness import lateness_class, with_watermark
 from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, ordered_scan, previous_value, prior_maximum
 from rillet.operators.parsing import parse_view_lines
 from rillet.operators.routing import tag_all, tag_first
+from rillet.operators.spread import spread
 from rillet.operators.windows import explode_sliding_ms, format_ms, utc_date, window_start_ms, window_end_ms
 from rillet.sources.tables import read_table
 
@@ -208,13 +209,16 @@ def salted_window_counts(views: DataFrame, *, size_ms: int = 3000, slide_ms: int
     The salt is a hash of the arrival number, not a random draw, so a retried
     task assigns the same salt and the result never depends on it.  The first
     aggregate runs per (product, salt, window); the second regroups by product.
+    Windows are short and hold few views of a product, so counting hardly makes
+    fewer rows: they are dealt out before each count, not after it.
     """
+    most = views.count() * -(-size_ms // slide_ms)
     rows = views.where((F.col("event_type") == VIEW) & F.col("event_time").isNotNull()).select(
         "product_id", "event_time", F.pmod(F.xxhash64("seq"), F.lit(salts)).alias("salt")
     )
     windows = explode_sliding_ms(rows, "event_time", size_ms, slide_ms)
-    partial = windows.groupBy("product_id", "salt", "window_start").agg(F.count(F.lit(1)).alias("views"))
-    return partial.groupBy("product_id", "window_start").agg(F.sum("views").cast("long").alias("views")).select(
+    partial = spread(windows, most, "product_id", "salt", "window_start").groupBy("product_id", "salt", "window_start").agg(F.count(F.lit(1)).alias("views"))
+    return spread(partial, most, "product_id", "window_start").groupBy("product_id", "window_start").agg(F.sum("views").cast("long").alias("views")).select(
         "product_id", "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"), "views"
     )
 
