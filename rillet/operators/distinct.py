@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import DEFAULT_BUCKET_WIDTH, Agg, ordered_scan
+from rillet.operators.spread import spread
 
 
 def id_parts(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
@@ -84,16 +85,12 @@ def first_setters(df: DataFrame, keys: Sequence[str], value: str, seq: str, capa
     """For each key (struct ``__k``) and bit of its Bloom filter, the first row (``__first``) whose value sets it."""
     bits, hashes = bloom_geometry(capacity, fpp)
     key_struct = F.struct(*[F.col(k) for k in keys])
-    firsts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(key_struct.alias("__k"), F.col(value).alias("__v"))
-        .agg(F.min(seq).alias("__first"))
-    )
-    return (
-        firsts.select("__k", "__first", F.explode(bloom_positions(F.col("__v"), bits, hashes)).alias("__bit"))
-        .groupBy("__k", "__bit")
-        .agg(F.min("__first").alias("__first"))
-    )
+    # Most values and bits come once, so they are dealt out before they are grouped, not after.
+    rows = df.count()
+    values = df.where(F.col(value).isNotNull()).select(key_struct.alias("__k"), F.col(value).alias("__v"), F.col(seq).alias("__first"))
+    firsts = spread(values, rows, "__k", "__v").groupBy("__k", "__v").agg(F.min("__first").alias("__first"))
+    set_bits = firsts.select("__k", "__first", F.explode(bloom_positions(F.col("__v"), bits, hashes)).alias("__bit"))
+    return spread(set_bits, rows * hashes, "__k", "__bit").groupBy("__k", "__bit").agg(F.min("__first").alias("__first"))
 
 
 def running_bloom_distinct(df: DataFrame, keys: Sequence[str], value: str, seq: str, *,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rillet.operators import spread
+from rillet.operators.distinct import first_setters
 from rillet.plans.views import salted_window_counts
 
 
@@ -13,3 +14,11 @@ def test_window_counts_get_tasks_by_rows(spark, monkeypatch):
     assert counts.rdd.getNumPartitions() == 40
     # Views at even seconds lie in two windows, those at odd seconds in one.
     assert sum(r.views for r in counts.collect()) == 300
+
+
+def test_filter_bits_get_tasks_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 10)
+    rows = spark.range(100).selectExpr("id AS seq", "concat('p', id % 3) AS product", "concat('u', id) AS user")
+    setters = first_setters(rows, ["product"], "user", "seq", 10_000_000, 0.03)
+    assert setters.rdd.getNumPartitions() == 50
+    assert {r["__first"] for r in setters.collect()} == set(range(100))
