@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import Agg, ordered_scan
+from rillet.operators.spread import spread
 from rillet.operators.windows import utc_date, window_start_ms
 from rillet.plans.views import product_views, with_resent
 from rillet.sources.tables import read_table
@@ -61,15 +62,18 @@ def bought_pairs(baskets: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
 
     ``baskets`` has one row per ``basket`` and ``product_id``.  A large basket is
     cut into blocks of its products, and each block meets the whole basket in a
-    task of its own.
+    task of its own.  Few rows make many pairs, so tasks are dealt by pairs.
     """
+    counts = baskets.groupBy("basket").agg(F.count("*").alias("n"))
+    most = int(counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0)
     sizes = baskets.groupBy("basket").agg(F.ceil(F.count("*") / F.lit(block)).alias("blocks")).where("blocks > 1")
     cut = baskets.join(sizes, "basket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     left = cut.select("basket", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"), "product_id")
     right = cut.select("basket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("product_id").alias("partner_id"))
-    once = left.join(right, ["basket", "block"]).where("product_id < partner_id").groupBy("product_id", "partner_id").agg(F.count("*").alias("baskets"))
+    met = spread(left, most, "basket", "block").join(spread(right, most, "basket", "block"), ["basket", "block"]).where("product_id < partner_id")
+    once = spread(met.select("product_id", "partner_id"), most, "product_id", "partner_id").groupBy("product_id", "partner_id").agg(F.count("*").alias("baskets"))
     both = F.array(F.struct("product_id", "partner_id"), F.struct(F.col("partner_id").alias("product_id"), F.col("product_id").alias("partner_id")))
-    return once.select(F.inline(both), "baskets")
+    return spread(once.select(F.inline(both), "baskets"), 2 * most, "product_id")
 
 
 def products_bought_together(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
