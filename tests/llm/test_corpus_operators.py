@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from rillet.llm import decontaminate, exact_copies, languages, mixing, near_copies, pages, quality, repeats, secrets, toxicity
+from rillet.llm.common import hashed_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double, id string, n int, grp string"
 
@@ -96,6 +98,18 @@ def test_phrases_against_brute_force(spark):
         assert (row.f.n_words, row.f.n_hit, row.f.n_items, row.f.items_sha256) == (len(words), len(hit), len(own), digest)
 
 
+def test_words_of_long_texts_take_little_memory():
+    data = np.frombuffer(b"some words of a long text " * 320_000, np.uint8)
+    tracemalloc.start()
+    hashes, starts, ends, _ = hashed_words(np.array([0, len(data)]), data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(data)
+    # A word has the same hash wherever it stands.
+    assert len(hashes) == 6 * 320_000 and (hashes.reshape(-1, 6) == hashes[:6]).all()
+    assert bytes(data[starts[-1] : ends[-1]]) == b"text"
+
+
 def test_proximity_matches(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
     docs = frame(spark, [item.replace("seven", "seven odd"), item, item.replace("seven", "other")])
